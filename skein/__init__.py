@@ -10,3 +10,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so UDFs run on executors that do
+# not have the package installed or on the path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
