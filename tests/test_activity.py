@@ -158,7 +158,7 @@ def test_approx_median_rank_bound(spark, sf001):
 def test_session_sample_is_whole_sessions_and_repeatable(spark, sf001):
     a = jobs.session_sample(spark, sf001)
     b = jobs.session_sample(spark, sf001)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     raw = spark.read.parquet(f"{sf001}/activity_log.parquet")
     keys = a.select("user_id", "session_id").distinct()
     whole = raw.join(keys, raw.user_id.eqNullSafe(keys.user_id) & raw.session_id.eqNullSafe(keys.session_id), "left_semi")
