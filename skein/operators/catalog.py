@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.html_cards import FREE_PRICE, effective_price, page_extract
 from skein.operators.sequence import consecutive_pairs, number_in_order
+from skein.session import cut_lineage, spread
 
 TRENDING = "В тренде"
 COURSE_FIELDS = ["title", "author", "rating", "learners", "workload", "has_certificate", "price"]
@@ -39,7 +40,7 @@ def page_scan(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame, with_markup: bool = False, **selectors: str) -> DataFrame:
     """Parsable pages with their ``sections`` and ``cards`` arrays, one row per page."""
-    parsed = pages.where(ok(F.col("status_code"))).select(
+    parsed = spread(pages.where(ok(F.col("status_code")))).select(
         "page_id", "url", "fetched_at", page_extract(F.col("html"), with_markup=with_markup, **selectors).alias("p")
     )
     return parsed.dropDuplicates(["page_id"]).select("page_id", "url", "fetched_at", "p.sections", "p.cards")
@@ -280,12 +281,14 @@ def _observations(courses: DataFrame) -> DataFrame:
     obs = courses.where(F.col("course_id").isNotNull()).select(
         "course_id", "fetched_at", "page_id", "card_pos", *COURSE_FIELDS
     )
-    return number_in_order(
+    numbered = number_in_order(
         obs,
         ["course_id"],
         [F.col("fetched_at"), F.col("page_id"), F.col("card_pos")],
         F.date_trunc("hour", F.col("fetched_at")),
     )
+    # Several branches read the numbering; materialise it once.
+    return cut_lineage(numbered)
 
 
 def _as_text(c: Column, field: str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.mail_headers import header_block, parse_headers
+from skein.session import spread
 
 MESSAGE_KEYS = ["account_id", "folder", "message_id"]
 JUNK_FLAG = "\\Junk"
@@ -85,7 +86,7 @@ def with_headers(raw_mail: DataFrame) -> DataFrame:
     while only headers travel, and the parsing UDF then runs once per message.
     """
     blocks = raw_mail.select(*MESSAGE_KEYS, header_block(F.col("raw")).alias("block")).dropDuplicates(MESSAGE_KEYS)
-    parsed = blocks.select(*MESSAGE_KEYS, parse_headers(F.col("block")).alias("h"))
+    parsed = spread(blocks).select(*MESSAGE_KEYS, parse_headers(F.col("block")).alias("h"))
     return parsed.select(
         *MESSAGE_KEYS,
         "h.subject_raw",

@@ -158,10 +158,13 @@ def trending_course_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def course_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field changes between consecutive observations of each course."""
-    return ops.course_snapshot_changes(_course_table(spark, tables_dir))
+    """Field changes between consecutive observations of each course.
+
+    The course table feeds several branches of the plan, so it is materialised once first.
+    """
+    return ops.course_snapshot_changes(sess.cut_lineage(_course_table(spark, tables_dir)))
 
 
 def course_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slowly changing history: one row per version of each course."""
-    return ops.course_history(_course_table(spark, tables_dir))
+    """Slowly changing history: one row per version of each course (table materialised once)."""
+    return ops.course_history(sess.cut_lineage(_course_table(spark, tables_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import mail as mail_ops
+from skein.session import cut_lineage
 from skein.operators.graph import component_sizes, connected_components, star_edges
 from skein.plans.activity import _raw
 from skein.plans.mail import _junk_headers
@@ -31,7 +32,7 @@ def shared_session_user_groups(spark: SparkSession, tables_dir: str) -> DataFram
 
 def spam_campaign_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Junk messages linked transitively by sending domain or exact decoded subject."""
-    headers = _junk_headers(spark, tables_dir)
+    headers = cut_lineage(_junk_headers(spark, tables_dir))
     key = F.struct(*[F.col(k) for k in mail_ops.MESSAGE_KEYS]).alias("msg")
     by_domain = headers.select(mail_ops.sender_domain(F.col("sender")).alias("g"), key).where(F.col("g").isNotNull())
     by_subject = headers.where(F.col("subject_full").isNotNull()).select(F.col("subject_full").alias("g"), key)

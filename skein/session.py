@@ -55,3 +55,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one named input table inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Give a CPU-heavy per-row step (parsing) at least the cluster's parallelism in tasks.
+
+    Large inputs already scan in many splits and pass through unchanged; a small input that
+    scans as a few splits (one Parquet row group, say) is spread round-robin first, which is
+    cheap exactly because it is small.
+    """
+    if df.isStreaming:
+        return df
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
