@@ -40,7 +40,8 @@ def page_scan(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame, with_markup: bool = False, **selectors: str) -> DataFrame:
     """Parsable pages with their ``sections`` and ``cards`` arrays, one row per page."""
-    parsed = spread(pages.where(ok(F.col("status_code")))).select(
+    # A plain equality (NULL status drops out) so the filter reaches the Parquet scan.
+    parsed = spread(pages.where(F.col("status_code") == F.lit(200))).select(
         "page_id", "url", "fetched_at", page_extract(F.col("html"), with_markup=with_markup, **selectors).alias("p")
     )
     return parsed.dropDuplicates(["page_id"]).select("page_id", "url", "fetched_at", "p.sections", "p.cards")

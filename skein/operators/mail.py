@@ -82,12 +82,12 @@ def junk_messages(raw_mail: DataFrame, folders: DataFrame) -> DataFrame:
 def with_headers(raw_mail: DataFrame) -> DataFrame:
     """Replace ``raw`` by the parsed header fields, one row per distinct message.
 
-    The header block is cut from the raw bytes in the JVM, duplicates are dropped on the key
-    while only headers travel, and the parsing UDF then runs once per message.
+    The header block is cut from the raw bytes in the JVM and parsed in the same stage as the
+    scan; exported copies are then dropped on the key, so the shuffle carries parsed fields only.
     """
-    blocks = raw_mail.select(*MESSAGE_KEYS, header_block(F.col("raw")).alias("block")).dropDuplicates(MESSAGE_KEYS)
+    blocks = raw_mail.select(*MESSAGE_KEYS, header_block(F.col("raw")).alias("block"))
     parsed = spread(blocks).select(*MESSAGE_KEYS, parse_headers(F.col("block")).alias("h"))
-    return parsed.select(
+    return parsed.dropDuplicates(MESSAGE_KEYS).select(
         *MESSAGE_KEYS,
         "h.subject_raw",
         "h.sender",

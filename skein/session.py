@@ -66,6 +66,10 @@ def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
+    # Only a plan that reads straight from files is measured: counting partitions is then just
+    # split planning, never a job. After a shuffle, the shuffle settings decide parallelism.
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
