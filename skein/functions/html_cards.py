@@ -378,3 +378,33 @@ def page_extract(
 def effective_price(discount: Column, regular: Column, default: str = FREE_PRICE) -> Column:
     """Non-empty discount text, else non-empty regular text, else the free-course label."""
     return F.coalesce(F.nullif(discount, F.lit("")), F.nullif(regular, F.lit("")), F.lit(default))
+
+
+def select_text(html: Column, selector: str, collapse_blanks: bool = False) -> Column:
+    """Stripped text of the first element matching ``selector`` in an HTML column; NULL if none.
+
+    ``collapse_blanks=True`` also turns every blank run into one space.
+    """
+    compiled = Selector(selector)
+
+    @F.pandas_udf(StringType())
+    def first_text(pages: pd.Series) -> pd.Series:
+        out = []
+        for p in pages:
+            e = compiled.first(parse_html(p)) if p else None
+            text = None if e is None else e.text()
+            out.append(None if text is None else (collapse(text) if collapse_blanks else text.strip()))
+        return pd.Series(out, dtype=object)
+
+    return first_text(html)
+
+
+def has_element(html: Column, selector: str) -> Column:
+    """True when some element matches ``selector`` in an HTML column, even one without text."""
+    compiled = Selector(selector)
+
+    @F.pandas_udf(BooleanType())
+    def exists(pages: pd.Series) -> pd.Series:
+        return pd.Series([bool(p) and compiled.first(parse_html(p)) is not None for p in pages])
+
+    return exists(html)

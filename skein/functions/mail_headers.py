@@ -262,3 +262,28 @@ def parse_headers(blocks: pd.Series) -> pd.DataFrame:
 def header_fields(raw: Column) -> Column:
     """Struct of every header field (see :data:`HEADER_FIELDS`) for a raw-message column."""
     return parse_headers(header_block(raw))
+
+
+@F.pandas_udf(StructType([StructField("first", StringType()), StructField("full", StringType())]))
+def _decode_subject_udf(values: pd.Series) -> pd.DataFrame:
+    out = [decode_subject(None if v is None else v.encode("latin-1"))[:2] for v in values]
+    return pd.DataFrame(out, columns=["first", "full"])
+
+
+def decode_subject_column(raw_subject: Column, full: bool = False) -> Column:
+    """Decode an RFC 2047 Subject column (raw header text, bytes as Latin-1 characters).
+
+    ``full=False`` gives the first decoded chunk, ``full=True`` all chunks joined.
+    """
+    decoded = _decode_subject_udf(raw_subject)
+    return decoded["full"] if full else decoded["first"]
+
+
+@F.pandas_udf(StringType())
+def _parse_date_udf(values: pd.Series) -> pd.Series:
+    return pd.Series([None if (t := parse_mail_date(v)) is None else _iso_text(t) for v in values], dtype=object)
+
+
+def parse_mail_date_column(date_value: Column) -> Column:
+    """Parse a Date header column to a wall-clock ``timestamp_ntz`` (zone ignored)."""
+    return F.to_timestamp_ntz(_parse_date_udf(date_value), F.lit("yyyy-MM-dd HH:mm:ss"))
