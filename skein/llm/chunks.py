@@ -30,9 +30,16 @@ def chunk_count(docs: DataFrame) -> int:
     return int(total // CHUNK_BYTES) + 1
 
 
-def in_chunks(docs: DataFrame, chunks: int) -> DataFrame:
-    """``doc_id, text, chunk``: all documents, dealt into chunks; a NULL text is empty."""
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def in_chunks(docs: DataFrame, chunks: int, carried: list[str] | None = None) -> DataFrame:
+    """``doc_id, text, chunk``: all documents, dealt into chunks; a NULL text is empty.
+
+    Columns to be ``carried`` along go into a structure of that name.
+    """
+    rows = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        *([F.struct(*carried).alias("carried")] if carried else []),
+    )
     return rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
 
 

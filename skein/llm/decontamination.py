@@ -136,6 +136,17 @@ def _grams(data: np.ndarray, offset: np.ndarray, q: int) -> tuple[np.ndarray, np
     return grams[at], at
 
 
+def _item_blocks(benchmark: DataFrame, q: int) -> Iterator[list[tuple[int, str]]]:
+    """The items that are long enough, in blocks of about ``BLOCK_BYTES`` at most."""
+    size = F.octet_length("text")
+    items = benchmark.where(size >= q).select("item_id", "text", F.xxhash64("item_id", "text").alias("chance"))
+    total = items.select(F.sum(size)).first()[0] or 0
+    blocks = int(total // BLOCK_BYTES) + 1
+    for block in range(blocks):
+        own = items.where(F.pmod("chance", F.lit(blocks)) == block).orderBy("item_id", "text")
+        yield [(r["item_id"], r["text"]) for r in own.toLocalIterator()]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, q: int = Q) -> DataFrame:
     """``doc_id, item_id, start, end, edits``: each benchmark item's best match in each document.
 
@@ -143,31 +154,39 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, q: int = Q) -> Data
     matter. Items shorter than ``q`` bytes are too short to tell from ordinary text and match nothing;
     NULL and empty texts match nothing either. Repeated items or documents match each on their own.
     """
-    size = F.octet_length("text")
-    items = benchmark.where(size >= q).select("item_id", "text", F.xxhash64("item_id", "text").alias("chance"))
-    total = items.select(F.sum(size)).first()[0] or 0
-    blocks = int(total // BLOCK_BYTES) + 1
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod("chance", F.lit(blocks)) == block)
-        known = [(r["item_id"], r["text"]) for r in own.orderBy("item_id", "text").toLocalIterator()]
+    names = ["doc_id", "item_id", "start", "end", "edits"]
 
+    def search(items: list[tuple[int, str]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _Block(known, q)
+            index = _Block(items, q)
             for batch in batches:
                 for a, b in slices(batch["text"], _SLICE_BYTES):
-                    ids = batch["doc_id"].slice(a, b - a)
                     found = list(index.find(batch["text"].slice(a, b - a)))
-                    columns = list(zip(*found)) or [()] * 5
-                    yield pa.record_batch(
-                        [ids.take(pa.array(columns[0], pa.int64())), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                        ["doc_id", "item_id", "start", "end", "edits"],
-                    )
+                    row, *others = [pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 5
+                    yield pa.record_batch([batch["doc_id"].slice(a, b - a).take(row), *others], names)
 
         texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        return texts.mapInArrow(find, "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint")
+        return texts.mapInArrow(find, ", ".join(f"{name} bigint" for name in names))
+
+    return reduce(DataFrame.unionByName, map(search, _item_blocks(benchmark, q)))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, q: int = Q) -> DataFrame:
+    """``docs``, with all columns, without those that hold a benchmark item."""
+
+    def clean(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = _Block(items, q)
+            for batch in batches:
+                for a, b in slices(batch["text"], _SLICE_BYTES):
+                    own = batch.slice(a, b - a)
+                    kept = np.ones(b - a, dtype=bool)
+                    kept[[found[0] for found in index.find(own["text"])]] = False
+                    yield own.filter(pa.array(kept))
+
+        return docs.mapInArrow(keep, docs.schema)
 
-    return reduce(DataFrame.unionByName, [search(k) for k in range(blocks)])
+    return reduce(clean, _item_blocks(benchmark, q), docs)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skein.llm import arrays, chunks
 from skein.session import table_path
@@ -113,9 +115,10 @@ def _repeated_units(
     docs: DataFrame,
     windows: Callable[[pa.ChunkedArray], tuple[Windows, np.ndarray]],
     finish: Callable[[str, np.ndarray], tuple[str, int, int]],
+    carried: list[str] | None = None,
 ) -> DataFrame:
     number = chunks.chunk_count(docs)
-    dealt = chunks.in_chunks(docs, number)
+    dealt = chunks.in_chunks(docs, number, carried)
 
     def ask_anchors(rows: pa.Table) -> pa.Table:
         keys = np.unique(windows(rows["text"])[0].anchor)
@@ -149,7 +152,7 @@ def _repeated_units(
 
     def remove(rows: pa.Table, later: pa.Table) -> pa.Table:
         if not rows.num_rows:
-            return _NO_TEXTS
+            return no_texts
         rows = chunks.by_doc_id(rows)
         found, first = windows(rows["text"])
         repeated = chunks.is_in(found.hash, chunks.read_blocks(later, np.uint8)[0])
@@ -170,23 +173,20 @@ def _repeated_units(
                 "n_units": pa.array(units, pa.int64()),
                 "n_removed": pa.array(gone, pa.int64()),
             }
+            | ({"carried": rows["carried"]} if carried else {})
         )
 
+    schema = StructType.fromDDL("doc_id bigint, text string, n_units bigint, n_removed bigint")
+    if carried:
+        schema = schema.add(dealt.schema["carried"])
+    no_texts = to_arrow_schema(schema).empty_table()
     shared = chunks.answer(dealt.groupBy("chunk").applyInArrow(ask_anchors, chunks.BLOCKS), np.uint8, in_other_chunks)
     asked = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(ask_windows, chunks.BLOCKS)
     later = chunks.answer(asked, np.int64, in_earlier_documents)
-    schema = "doc_id bigint, text string, n_units bigint, n_removed bigint"
     return dealt.groupBy("chunk").cogroup(later.groupBy("chunk")).applyInArrow(remove, schema)
 
 
-_NO_BLOCKS = pa.table(
-    {"part": pa.array([], pa.int32()), "chunk": pa.array([], pa.int32()), "keys": pa.array([], pa.binary()), "notes": pa.array([], pa.binary())}
-)
-_NO_TEXTS = pa.table(
-    {"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string()), "n_units": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())}
-)
-
-
+_NO_BLOCKS = to_arrow_schema(StructType.fromDDL(chunks.BLOCKS)).empty_table()
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Texts without the words of any window of ``window_words`` words that also starts earlier.
 
@@ -204,12 +204,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     return found.withColumnRenamed("n_units", "n_words")
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = LINE_RUN_WORDS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, least_words: int = LINE_RUN_WORDS, carried: list[str] | None = None
+) -> DataFrame:
     """Texts without runs of whole lines of at least ``least_words`` words that also occur earlier.
 
     The first occurrence stays, by ``doc_id`` and place, and so do short lines that repeat alone.
-    Returns ``doc_id, text, n_lines, n_removed``, counting lines that have words. A text that loses
-    nothing comes back unchanged; a NULL text comes back empty. Further columns are ignored.
+    Returns ``doc_id, text, n_lines, n_removed``, counting lines that have words, and the ``carried``
+    columns of ``docs`` in a structure of that name. A text that loses nothing comes back unchanged; a
+    NULL text comes back empty.
     """
 
     def finish(text: str, kept: np.ndarray) -> tuple[str, int, int]:
@@ -224,7 +227,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LINE_RUN_WORDS) ->
                 out.append(line)
         return "\n".join(out), len(kept), gone
 
-    found = _repeated_units(docs, lambda texts: line_windows(texts, least_words), finish)
+    found = _repeated_units(docs, lambda texts: line_windows(texts, least_words), finish, carried)
     return found.withColumnRenamed("n_units", "n_lines")
 
 

@@ -163,6 +163,19 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs``, with all columns, without those whose text scores ``threshold`` or more."""
+    least = math.log(threshold / (1 - threshold))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.array(model.weights)
+        for batch in batches:
+            found = np.array([measures(t or "", model) for t in batch["text"].to_pylist()]).reshape(-1, len(weights))
+            yield batch.filter(pa.array(found @ weights < least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold for held-out tests: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
