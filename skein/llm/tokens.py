@@ -41,8 +41,13 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and each text's offsets in them."""
         words = split_words(*text_bytes(texts))
+        ids, size = self.encode_words(words)
+        return ids, np.concatenate([[0], np.cumsum(size)])[words.first]
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words on end, and how many each word has."""
         if not len(words.start):
-            return np.zeros(0, np.uint32), np.zeros(len(words.first), np.int64)
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         distinct, example, which = np.unique(_caseless_hashes(words), return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED_WORDS:
             self._forget()
@@ -58,7 +63,7 @@ class WordTokenizer:
         size = self._size[row][which]
         ends = np.cumsum(size)
         at = np.repeat(begins[row][which] - (ends - size), size) + np.arange(ends[-1])
-        return self._ids[at], np.concatenate([[0], ends])[words.first]
+        return self._ids[at], size
 
 
 def _caseless_hashes(words: Words) -> np.ndarray:
