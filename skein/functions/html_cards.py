@@ -166,8 +166,13 @@ class _TreeBuilder(HTMLParser):
         return self.root
 
 
+# A tag or comment that the end of a cut-off page leaves open.
+_UNFINISHED = re.compile(r"(?:<!--(?:(?!-->).)*|<[a-zA-Z/!?][^<>]*)\Z", re.DOTALL)
+
+
 def parse_html(source: str) -> Element:
     """Parse markup into an element tree, tolerating unclosed and stray tags."""
+    source = _UNFINISHED.sub("", source)
     builder = _TreeBuilder(source)
     builder.feed(source)
     return builder.finish()

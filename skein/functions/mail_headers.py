@@ -151,7 +151,10 @@ def _decode_chunk(data: bytes, charset: str | None) -> str:
     if charset is None:
         return data.decode("utf-8")
     codecs.lookup(charset)
-    return data.decode(charset)
+    text = data.decode(charset)
+    # Some charsets decode to lone surrogates, which no UTF-8 column can hold.
+    text.encode("utf-8")
+    return text
 
 
 def decode_subject(value: bytes | None) -> tuple[str | None, str | None, str | None]:
@@ -170,7 +173,7 @@ def decode_subject(value: bytes | None) -> tuple[str | None, str | None, str | N
         except LookupError:
             decoded.append(None)
             first_error = first_error or f"unknown charset {charset}"
-        except UnicodeDecodeError:
+        except ValueError:
             decoded.append(None)
             first_error = first_error or f"undecodable bytes in {charset or 'unencoded text'}"
     first = decoded[0]

@@ -5,7 +5,8 @@ MapReduce and Beyond" (SoCC 2014): each round rewires every node's edges towards
 node it can see, and after O(log^2 n) rounds every component is a star around its least node.
 Each round is a couple of aggregations with map-side combine and joins on node ids, so a
 high-degree node is handled by partial aggregation and adaptive skew-join splitting rather
-than by one task. Lineage is cut with a reliable checkpoint each round, so the plan stays
+than by one task. Aggregates are materialised before they are joined to their own rows: Spark splits
+skewed keys only in joins whose sides it shuffles for the join itself. Lineage is cut with a reliable checkpoint each round, so the plan stays
 small and a lost executor costs one round at most.
 
 Node ids may be any orderable type (numbers, strings, structs). Groups of related rows are
@@ -22,7 +23,7 @@ from skein.session import cut_lineage
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges ``(src, dst)`` linking each member of a group to the group's least member."""
-    least = members.groupBy(group).agg(F.min(node).alias("dst"))
+    least = cut_lineage(members.groupBy(group).agg(F.min(node).alias("dst")))
     return (
         members.join(least, group, "inner")
         .select(F.col(node).alias("src"), "dst")
@@ -37,7 +38,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
-    least = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("src", "m"))
+    least = cut_lineage(both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("src", "m")))
     return (
         both.join(least, "src", "inner")
         .where(F.col("dst") > F.col("src"))
@@ -49,25 +50,33 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Orient every edge from the larger node to the smaller one.
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    least = down.groupBy("src").agg(F.min("dst").alias("m"))
+    least = cut_lineage(down.groupBy("src").agg(F.min("dst").alias("m")))
     joined = down.join(least, "src", "inner")
     moved = joined.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     kept = joined.select("src", F.col("m").alias("dst"))
     return moved.unionByName(kept).distinct()
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and two sums over their hashes: equal for equal sets of edges."""
+    one, other = F.xxhash64("src", "dst"), F.xxhash64("dst", "src")
+    whole = lambda h: F.sum(h.cast("decimal(20,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), whole(one), whole(other)).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the least node.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; self-loops are ignored.
     """
     current = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    state = _state(current)
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
+        before, state = state, _state(nxt)
         current = nxt
+        if state == before:
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every edge points from a node to its component's least node.

@@ -7,6 +7,8 @@ recomputed from the full history. Merges are idempotent per batch id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from skein.operators import activity as act
 from skein.operators import catalog as cat
 from skein.sources.activity import read_activity_parquet
 from skein.sources.merge_table import MergeTable
+from skein.sources.pages import load_catalog_pages
 
 
 # ---------------------------------------------------------------- daily event counts
@@ -32,11 +35,14 @@ def _sum_daily(union: DataFrame) -> DataFrame:
 
 
 def merge_daily_activity(spark: SparkSession, batch_paths: list[str], table_dir: str) -> DataFrame:
-    """Merge each batch of raw log files, in order, into the stored daily-count table."""
+    """Merge each batch of raw log files, in order, into the stored daily-count table.
+
+    A batch is known by its whole path: the same path is merged once.
+    """
     sess.prepare(spark)
     table = MergeTable(spark, table_dir)
     for path in batch_paths:
-        table.merge(path.rstrip("/").rsplit("/", 1)[-1], _daily_counts(read_activity_parquet(spark, path)), _sum_daily)
+        table.merge(path.rstrip("/"), _daily_counts(read_activity_parquet(spark, path)), _sum_daily)
     return table.current().orderBy(F.col("date").asc_nulls_first())
 
 
@@ -70,11 +76,11 @@ def _merge_sessions(union: DataFrame) -> DataFrame:
 
 
 def merge_sessions(spark: SparkSession, batch_paths: list[str], table_dir: str) -> DataFrame:
-    """Upsert each batch's sessions into the stored per-session table."""
+    """Upsert each batch's sessions into the stored per-session table; each path is merged once."""
     sess.prepare(spark)
     table = MergeTable(spark, table_dir)
     for path in batch_paths:
-        table.merge(path.rstrip("/").rsplit("/", 1)[-1], _session_state(read_activity_parquet(spark, path)), _merge_sessions)
+        table.merge(path.rstrip("/"), _session_state(read_activity_parquet(spark, path)), _merge_sessions)
     return table.current().withColumn("revenue", F.col("revenue").cast("double"))
 
 
@@ -89,18 +95,22 @@ def merge_course_cards(spark: SparkSession, cards: DataFrame, table_dir: str, ba
 
 
 def catalog_course_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Fold every fetch month of the stored pages into the current-course table, one merge each.
+    """Fold the stored pages that are new since the last run into the current-course table.
 
-    Months are merged in any order; a month already merged is skipped, so reruns change nothing.
+    The ids of merged pages are kept beside the table, so only new pages are parsed, and a page that
+    arrives again, or late for its month, is counted once.
     """
-    from skein.plans.catalog import _course_table
-
     out = table_dir or f"{sess.job_dir(spark, 'catalog_course_upsert', tables_dir)}/courses"
-    courses = _course_table(spark, tables_dir).withColumn("month", F.date_format("fetched_at", "yyyy-MM"))
-    courses.write.mode("overwrite").partitionBy("month").parquet(f"{out}_staged")
-    staged = spark.read.parquet(f"{out}_staged")
-    months = [r.month for r in staged.select("month").distinct().orderBy("month").collect()]
     table = MergeTable(spark, out)
-    for month in months:
-        table.merge(f"month={month}", cat.course_state(staged.where(F.col("month") == month)), cat.merge_course_states)
+    pages = load_catalog_pages(spark, tables_dir)
+    # Ids written by a run that ended before its merge belong to no merged batch and don't count.
+    merged = [f"{out}_pages/{batch}" for batch in sorted(table.merged_batches())]
+    if merged:
+        pages = pages.join(spark.read.parquet(*merged), "page_id", "left_anti")
+    batch = uuid.uuid4().hex
+    pages.select("page_id").distinct().write.parquet(f"{out}_pages/{batch}")
+    new_ids = spark.read.parquet(f"{out}_pages/{batch}")
+    if table.current() is None or not new_ids.isEmpty():
+        new = cat.course_table(cat.page_cards(cat.parsed_pages(pages.join(new_ids, "page_id", "left_semi"))))
+        table.merge(batch, cat.course_state(sess.cut_lineage(new)), cat.merge_course_states)
     return cat.current_courses(table.current())

@@ -112,7 +112,8 @@ def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     Users whose id is a multiple of 5 are held out of training; every user is scored and
     ``held_out`` marks the ones the model did not see.
     """
-    feats = user_features(_events(spark, tables_dir))
+    # Users first seen after the cutoff have nothing to predict from.
+    feats = user_features(_events(spark, tables_dir)).where("events > 0")
     cols = ["events", "sessions", "spend", "active_days", "days_since_last", *[f"n_{k}" for k in _TYPES]]
     logged = feats.select("user_id", "label", *[F.log1p(F.col(c).cast("double")).alias(c) for c in cols])
     pipeline = Pipeline(

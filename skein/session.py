@@ -57,20 +57,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Give a CPU-heavy per-row step (parsing) at least the cluster's parallelism in tasks.
+def spread(df: DataFrame, parse_tasks: int | None = None) -> DataFrame:
+    """Deal rows out to ``parse_tasks`` tasks before a CPU-heavy per-row step, if that is set.
 
-    Large inputs already scan in many splits and pass through unchanged; a small input that
-    scans as a few splits (one Parquet row group, say) is spread round-robin first, which is
-    cheap exactly because it is small.
+    The session setting ``spark.skein.parseTasks`` applies where no argument is given. It helps an input
+    of few large row groups; without either, rows are parsed as they are scanned and nothing is moved.
     """
-    if df.isStreaming:
-        return df
-    # Only a plan that reads straight from files is measured: counting partitions is then just
-    # split planning, never a job. After a shuffle, the shuffle settings decide parallelism.
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return df
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = parse_tasks or int(df.sparkSession.conf.get("spark.skein.parseTasks", "0"))
+    return df.repartition(tasks) if tasks and not df.isStreaming else df

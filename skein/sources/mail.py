@@ -45,7 +45,8 @@ def mail_scan(spark: SparkSession, root: str, extension: str = "eml") -> DataFra
     )
     path = F.col("path")
     pattern = _ARCHIVE_PATH.replace(r"\.eml", r"\." + extension)
-    return files.select(
+    # Files outside of account and folder directories are no exported messages.
+    return files.where(path.rlike(pattern)).select(
         F.regexp_extract(path, pattern, 1).cast("bigint").alias("account_id"),
         F.url_decode(F.regexp_extract(path, pattern, 2)).alias("folder"),
         F.regexp_extract(path, pattern, 3).cast("bigint").alias("message_id"),
