@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 12 << 20
 BLOCKS = "part int, chunk int, keys binary, notes binary"
+NO_BLOCKS = pa.schema(
+    {"part": pa.int32(), "chunk": pa.int32(), "keys": pa.binary(), "notes": pa.binary()}
+).empty_table()
 
 
 def chunk_count(docs: DataFrame) -> int:

@@ -132,7 +132,7 @@ def _repeated_units(
 
     def ask_windows(rows: pa.Table, shared: pa.Table) -> pa.Table:
         if not rows.num_rows:
-            return _NO_BLOCKS
+            return chunks.NO_BLOCKS
         rows = chunks.by_doc_id(rows)
         found, first = windows(rows["text"])
         known = chunks.is_in(found.anchor, chunks.read_blocks(shared, np.uint8)[0])
@@ -186,7 +186,6 @@ def _repeated_units(
     return dealt.groupBy("chunk").cogroup(later.groupBy("chunk")).applyInArrow(remove, schema)
 
 
-_NO_BLOCKS = to_arrow_schema(StructType.fromDDL(chunks.BLOCKS)).empty_table()
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Texts without the words of any window of ``window_words`` words that also starts earlier.
 
