@@ -163,8 +163,9 @@ def test_attention_slopes_match_differences():
     model.w = {name: w.astype(float) for name, w in model.w.items()}
 
     def loss():
-        scores = model._forward(before, 9)[0]
-        return (np.log(np.exp(scores).sum(2)) - np.take_along_axis(scores, target[:, :, None], 2)[:, :, 0]).mean()
+        weight, classes = np.exp(model._forward(before, 9)[0]), np.exp(model.w["classes"])
+        chance = (classes / classes.sum(1, keepdims=True)).T[target]
+        return -np.log((weight * chance).sum(2) / weight.sum(2)).mean()
 
     for name, w in model.w.items():
         at = np.unravel_index(np.abs(slopes[name]).argmax(), w.shape)
@@ -184,3 +185,13 @@ def test_word_frequency_scores_are_exact(docs):
     for k, words in tokens.items():
         assert got[k]["base_score"] == pytest.approx(sum(np.log10(counts[w] + 1) - each for w in words))
         assert got[k]["n_known"] == sum(counts[w] > 0 for w in words) and got[k]["score"] < 0
+
+
+@needs_tokenizer
+def test_model_beats_word_frequencies_on_held_out_texts(spark):
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    scores = language_model.score_texts(documents, 2, 7, TOKENIZER).where("held_out").selectExpr(
+        "sum(score) / sum(n_tokens) AS model", "sum(base_score) / sum(n_tokens) AS base"
+    )
+    found = scores.first()
+    assert found["model"] > found["base"]
