@@ -16,6 +16,7 @@ from skein.llm.arrays import Words, hash_words, split_words, text_bytes
 
 # Distinct words remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 600_000
+_ENCODED_TOGETHER = 8192
 
 
 class WordTokenizer:
@@ -33,7 +34,12 @@ class WordTokenizer:
         self._ids: np.ndarray = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self._encode(texts, add_special_tokens=False)]
+        # The tokenizer's own result for a word takes far more memory than its ids.
+        found = [
+            e.ids
+            for at in range(0, len(texts), _ENCODED_TOGETHER)
+            for e in self._encode(texts[at : at + _ENCODED_TOGETHER], add_special_tokens=False)
+        ]
         self._known.update(zip(hashes, range(len(self._size), len(self._size) + len(found))))
         self._size = np.concatenate([self._size, np.fromiter(map(len, found), np.int64, len(found))])
         self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
