@@ -155,6 +155,21 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
     assert rows[0] == rows[120] == rows[123] and rows[129] == rows[132] and rows[0] != rows[3]
 
 
+def test_fingerprints_of_much_copied_texts_survive_edits(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(2000)}" for _ in range(60)) for _ in range(200)]
+    rows = [(k, t, None) for k, t in enumerate([*texts, *texts[:1] * 100])]
+    terms = fingerprints.lexicon(spark.createDataFrame(rows, DOCS), 0.01, 0.1)
+    assert terms == fingerprints.lexicon(spark.createDataFrame(rows[:200], DOCS), 0.01, 0.1)
+    # The second pair has no lexicon terms until the edit brings in some.
+    pairs = [(texts[0], texts[0] + " slip"), (" ".join(f"v{k}" for k in range(60)), " ".join(f"v{k}" for k in range(55)) + texts[0][:20])]
+    marked = spark.createDataFrame(pairs, "text string, edited string")
+    for name in ("text", "edited"):
+        marked = fingerprints.with_fingerprint(marked, name, f"{name}_mark", terms)
+    near = marked.select(fingerprints.likeness(F.col("text_mark"), F.col("edited_mark")).alias("near")).collect()
+    assert min(r["near"] for r in near) > 0.5
+
+
 def test_attention_slopes_match_differences():
     rng = np.random.default_rng(1)
     model = AttentionModel(Vocabulary(np.arange(400)))
