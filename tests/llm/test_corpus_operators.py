@@ -79,6 +79,18 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_on_a_shared_template_are_all_found(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    template, rows = words(336), []
+    # Pairs are 0.83 alike, other documents 0.72.
+    for pair in range(80):
+        shared = words(28)
+        rows += [(10_000 * (pair + 100 * k), f"{template} {shared} {words(36)}") for k in range(2)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {k: k % 1_000_000 for k, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     one, other = "a b c d e " * 50, "a b c d e " * 25 + "q r s t u v w x y z"
     shingle, row = near_duplicates.shingles(pa.array([one, other]))
