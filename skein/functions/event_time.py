@@ -37,6 +37,25 @@ def strict_event_time(raw: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column
     )
 
 
+# Layouts found in logs of mixed producers, each with the shape that a text must have for it.
+LENIENT_FORMATS = {
+    "d-MMM-yyyy HH:mm[:ss]": r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$",
+    "yyyy-MM-dd HH:mm[:ss]": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$",
+}
+
+
+def lenient_event_time(raw: Column | str) -> Column:
+    """Parse event-time text in any of :data:`LENIENT_FORMATS`, blanks around it ignored, as UTC.
+
+    Anything else, impossible dates included, gives NULL.
+    """
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    stamped = F.concat(text, F.lit(" +0000"))
+    return F.coalesce(
+        *[F.when(text.rlike(shape), F.try_to_timestamp(stamped, F.lit(f"{fmt} Z"))) for fmt, shape in LENIENT_FORMATS.items()]
+    )
+
+
 def is_purchase(event_type: Column | str, name: str = "purchase") -> Column:
     """Exact, case- and blank-sensitive test for a purchase event; NULL types are not purchases."""
     event_type = F.col(event_type) if isinstance(event_type, str) else event_type
