@@ -380,6 +380,25 @@ def page_extract(
     return extract(html)
 
 
+def card_texts(html: Column, selectors: list[str], card_selector: str = CARD_SELECTOR) -> Column:
+    """For each card of a page, in document order, the text of the first element that matches each selector.
+
+    Blank runs become one space; a selector that matches nothing in the card gives NULL.
+    """
+    card, fields = Selector(card_selector), [Selector(s) for s in selectors]
+
+    @F.pandas_udf(ArrayType(ArrayType(StringType())))
+    def texts(pages: pd.Series) -> pd.Series:
+        out = []
+        for page in pages:
+            cards = [e for e in parse_html(page).elements() if card.matches(e)] if page else []
+            found = [[f.first(e) for f in fields] for e in cards]
+            out.append([[None if e is None else collapse(e.text()) for e in row] for row in found])
+        return pd.Series(out, dtype=object)
+
+    return texts(html)
+
+
 def effective_price(discount: Column, regular: Column, default: str = FREE_PRICE) -> Column:
     """Non-empty discount text, else non-empty regular text, else the free-course label."""
     return F.coalesce(F.nullif(discount, F.lit("")), F.nullif(regular, F.lit("")), F.lit(default))

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions.html_cards import FREE_PRICE, effective_price, page_extract
+from skein.functions.html_cards import CARD_SELECTOR, FREE_PRICE, card_texts, effective_price, page_extract
 from skein.operators.sequence import consecutive_pairs, number_in_order
 from skein.session import cut_lineage, spread
 
 TRENDING = "В тренде"
+NEW_COURSES = "Новые курсы"
 COURSE_FIELDS = ["title", "author", "rating", "learners", "workload", "has_certificate", "price"]
 TEXT_FIELDS = ["title", "author", "rating", "learners", "workload", "discount", "regular"]
 
@@ -38,10 +39,15 @@ def page_scan(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsable(pages: DataFrame) -> DataFrame:
+    """Pages with status 200, copies included, dealt out for parsing."""
+    # A plain equality (NULL status drops out) so the filter reaches the Parquet scan.
+    return spread(pages.where(F.col("status_code") == F.lit(200)))
+
+
 def parsed_pages(pages: DataFrame, with_markup: bool = False, **selectors: str) -> DataFrame:
     """Parsable pages with their ``sections`` and ``cards`` arrays, one row per page."""
-    # A plain equality (NULL status drops out) so the filter reaches the Parquet scan.
-    parsed = spread(pages.where(F.col("status_code") == F.lit(200))).select(
+    parsed = parsable(pages).select(
         "page_id", "url", "fetched_at", page_extract(F.col("html"), with_markup=with_markup, **selectors).alias("p")
     )
     return parsed.dropDuplicates(["page_id"]).select("page_id", "url", "fetched_at", "p.sections", "p.cards")
@@ -52,9 +58,14 @@ def page_sections(parsed: DataFrame) -> DataFrame:
     return parsed.select("page_id", F.inline("sections")).select("page_id", "section_pos", "section_title", "section_html")
 
 
-def trending_sections(parsed: DataFrame, title: str = TRENDING) -> DataFrame:
-    """Sections headed exactly ``title``, with their markup."""
-    return page_sections(parsed).where(F.col("section_title") == F.lit(title))
+def titled_sections(parsed: DataFrame, *titles: str) -> DataFrame:
+    """Sections headed exactly by one of ``titles``, with their markup."""
+    return page_sections(parsed).where(F.col("section_title").isin(*titles))
+
+
+def trending_sections(parsed: DataFrame) -> DataFrame:
+    """Sections of the trending list, with their markup."""
+    return titled_sections(parsed, TRENDING)
 
 
 def page_cards(parsed: DataFrame) -> DataFrame:
@@ -62,9 +73,24 @@ def page_cards(parsed: DataFrame) -> DataFrame:
     return parsed.select("page_id", "url", "fetched_at", F.inline("cards"))
 
 
-def cards_per_page(parsed: DataFrame) -> DataFrame:
-    """Cards found on each parsable page, zero included; no shuffle beyond the page dedup."""
-    return parsed.select("page_id", F.size("cards").cast("int").alias("card_count"))
+def cards_per_page(pages: DataFrame) -> DataFrame:
+    """Cards found on each parsable page, zero included.
+
+    They are counted before copies of a page are dropped, so that only the counts are shuffled.
+    """
+    counted = parsable(pages).select("page_id", F.size(page_extract(F.col("html"))["cards"]).cast("int").alias("card_count"))
+    return counted.dropDuplicates(["page_id"])
+
+
+def chosen_card_fields(pages: DataFrame, fields: dict[str, str], card_selector: str = CARD_SELECTOR) -> DataFrame:
+    """``page_id, card_pos`` and a text column for each of ``fields``, which maps names to CSS selectors.
+
+    A field is the text of the first element in the card that its selector matches, with blank runs as one
+    space: '' for an empty element, NULL if nothing matches.
+    """
+    found = parsable(pages).select("page_id", card_texts(F.col("html"), list(fields.values()), card_selector).alias("cards"))
+    cards = found.dropDuplicates(["page_id"]).select("page_id", F.posexplode("cards").alias("card_pos", "texts"))
+    return cards.select("page_id", "card_pos", *[F.col("texts")[k].alias(name) for k, name in enumerate(fields)])
 
 
 def card_titles(cards: DataFrame) -> DataFrame:
@@ -84,6 +110,15 @@ def trending_titles(cards: DataFrame, title: str = TRENDING) -> DataFrame:
     )
 
 
+def featured_titles(cards: DataFrame, *titles: str) -> DataFrame:
+    """Titles of list-item cards in sections headed by one of ``titles``; both featured lists by default."""
+    return (
+        card_titles(cards)
+        .where(F.col("section_title").isin(*(titles or (TRENDING, NEW_COURSES))))
+        .select("page_id", "card_pos", "section_pos", "section_title", F.col("title_trimmed").alias("title"))
+    )
+
+
 def with_price(cards: DataFrame) -> DataFrame:
     return cards.withColumn("price", effective_price(F.col("discount"), F.col("regular")))
 
@@ -358,6 +393,69 @@ def course_history(courses: DataFrame) -> DataFrame:
     )
 
 
+def list_changes(parsed: DataFrame, title: str = TRENDING) -> DataFrame:
+    """Courses that entered or left the list headed ``title`` between consecutive fetches of a URL.
+
+    Returns ``page_id, course_id, url, fetched_at, change`` with the later page's id and time. Fetches without
+    such a section are passed over; an empty section is an empty list.
+
+    Each fetch adds its courses and takes those of the fetch before away. What cancels out stayed on the list,
+    so changes follow from one sum per URL, place in its order and course, however often a URL is fetched.
+    """
+    listed = F.expr("filter(sections, s -> s.section_title = title)")
+    courses = F.expr("array_compact(array_distinct(transform(filter(cards, c -> c.section_title = title), c -> c.course_id)))")
+    fetches = (
+        parsed.withColumn("title", F.lit(title))
+        .where(F.size(listed) > 0)
+        .select("page_id", "url", "fetched_at", courses.alias("courses"))
+    )
+    order = [F.col("fetched_at"), F.col("page_id")]
+    # Materialised: the order feeds three branches, and pages are parsed once.
+    ordered = cut_lineage(number_in_order(cut_lineage(fetches), ["url"], order, F.to_date("fetched_at")))
+    now = ordered.select("url", "seq", F.explode("courses").alias("course_id"), F.lit(1).alias("sign"))
+    before = now.select("url", F.col("seq") + 1, "course_id", F.lit(-1)).toDF(*now.columns)
+    changed = now.unionByName(before).groupBy("url", "seq", "course_id").agg(F.sum("sign").alias("sign")).where("sign <> 0")
+    later = ordered.where("seq > 0").select("url", "seq", "page_id", "fetched_at")
+    change = F.when(F.col("sign") > 0, F.lit("entered")).otherwise(F.lit("left"))
+    return changed.join(later, ["url", "seq"]).select("page_id", "course_id", "url", "fetched_at", change.alias("change"))
+
+
+def course_price_changes(courses: DataFrame) -> DataFrame:
+    """Each change of a course's effective price between consecutive observations, with both prices."""
+    pairs = consecutive_pairs(_observations(courses), ["course_id"]).where(F.col("price") != F.col("prev.price"))
+    return pairs.select(
+        "page_id",
+        "card_pos",
+        "course_id",
+        F.col("prev.price").alias("old_price"),
+        F.col("price").alias("new_price"),
+        F.col("fetched_at").alias("changed_at"),
+    )
+
+
+def learner_count(text: Column) -> Column:
+    """Number of learners from texts such as '950' or '12.3K'; NULL for anything else."""
+    thousands = F.regexp_extract(text, r"^([0-9]+(\.[0-9]{1,3})?)K$", 1)
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")).otherwise(
+        (thousands.try_cast("decimal(20,3)") * 1000).try_cast("bigint")
+    )
+
+
+def course_learner_growth(courses: DataFrame) -> DataFrame:
+    """Learners of each course at its first and last observation, and how many it gained."""
+    counted = courses.withColumn("n", learner_count(F.col("learners"))).where("course_id IS NOT NULL AND n IS NOT NULL")
+    seen = F.struct("fetched_at", "page_id", "card_pos", "n")
+    ends = counted.groupBy("course_id").agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+    return ends.select(
+        "course_id",
+        F.col("first.fetched_at").alias("first_seen"),
+        F.col("last.fetched_at").alias("last_seen"),
+        F.col("first.n").alias("first_learners"),
+        F.col("last.n").alias("last_learners"),
+        (F.col("last.n") - F.col("first.n")).alias("growth"),
+    )
+
+
 def page_status_summary(pages: DataFrame) -> DataFrame:
     """Fetches and empty bodies per fetch day and status (NULL status a group of its own)."""
     distinct_pages = pages.select(

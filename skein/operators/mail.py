@@ -85,7 +85,15 @@ def with_headers(raw_mail: DataFrame) -> DataFrame:
     The header block is cut from the raw bytes in the JVM and parsed in the same stage as the
     scan; exported copies are then dropped on the key, so the shuffle carries parsed fields only.
     """
-    blocks = raw_mail.select(*MESSAGE_KEYS, header_block(F.col("raw")).alias("block"))
+    return _parsed(header_blocks(raw_mail))
+
+
+def header_blocks(raw_mail: DataFrame) -> DataFrame:
+    """``block`` instead of ``raw``: the header part of each message, cut off in the scan stage."""
+    return raw_mail.select(*MESSAGE_KEYS, header_block(F.col("raw")).alias("block"))
+
+
+def _parsed(blocks: DataFrame) -> DataFrame:
     parsed = spread(blocks).select(*MESSAGE_KEYS, parse_headers(F.col("block")).alias("h"))
     return parsed.dropDuplicates(MESSAGE_KEYS).select(
         *MESSAGE_KEYS,
@@ -103,9 +111,11 @@ def with_headers(raw_mail: DataFrame) -> DataFrame:
 
 
 def junk_headers(raw_mail: DataFrame, folders: DataFrame) -> DataFrame:
-    """Parsed headers of junk-folder messages (folder filter applied before parsing)."""
-    junk = junk_folder(folders)
-    return with_headers(raw_mail.join(junk, ["account_id", "folder"], "left_semi"))
+    """Parsed headers of junk-folder messages.
+
+    Headers are cut first, so that the join with the folders moves no bodies, and parsed after it.
+    """
+    return _parsed(header_blocks(raw_mail).join(junk_folder(folders), ["account_id", "folder"], "left_semi"))
 
 
 def mail_header_fields(headers: DataFrame) -> DataFrame:

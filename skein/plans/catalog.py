@@ -59,7 +59,7 @@ def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cards_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card count of every parsable page."""
-    return ops.cards_per_page(ops.parsed_pages(_pages(spark, tables_dir)))
+    return ops.cards_per_page(_pages(spark, tables_dir))
 
 
 def all_card_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +168,38 @@ def course_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def course_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slowly changing history: one row per version of each course (table materialised once)."""
     return ops.course_history(sess.cut_lineage(_course_table(spark, tables_dir)))
+
+
+def trending_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses that entered or left the trending list between consecutive fetches of each catalog URL."""
+    return ops.list_changes(ops.parsed_pages(_pages(spark, tables_dir)))
+
+
+def course_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a course's effective price, with old and new price and time."""
+    return ops.course_price_changes(sess.cut_lineage(_course_table(spark, tables_dir)))
+
+
+def course_learner_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learners that each course gained between its first and last observation."""
+    return ops.course_learner_growth(_course_table(spark, tables_dir))
+
+
+def featured_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course titles in the trending and the new list of every parsable page."""
+    return ops.featured_titles(_cards(spark, tables_dir))
+
+
+# Texts of a card beyond the seven course fields.
+MORE_CARD_FIELDS = {
+    "description": "p",
+    "regular_price": ".display-price__price_regular",
+    "discount_price": ".display-price__price_discount",
+}
+
+
+def card_chosen_fields(
+    spark: SparkSession, tables_dir: str, fields: dict[str, str] = MORE_CARD_FIELDS
+) -> DataFrame:
+    """Text fields of the caller's choice from every course card: names with CSS selectors."""
+    return ops.chosen_card_fields(_pages(spark, tables_dir), fields)

@@ -26,8 +26,13 @@ def load_mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FOLDERS_SCHEMA).parquet(table_path(tables_dir, "mail_folders"))
 
 
+def load_mail(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of whole messages: ``mail_raw``, or ``mail_mime`` for those with attachments."""
+    return spark.read.schema(RAW_MAIL_SCHEMA).parquet(table_path(tables_dir, name))
+
+
 def load_mail_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(RAW_MAIL_SCHEMA).parquet(table_path(tables_dir, "mail_raw"))
+    return load_mail(spark, tables_dir, "mail_raw")
 
 
 def mail_scan(spark: SparkSession, root: str, extension: str = "eml") -> DataFrame:
