@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.arrays import Words, hash_words, slices, text_bytes
+from skein.llm.tokens import KnownIds, ranges
 from skein.session import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Distinct fragments that a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 250_000
-_ENCODED_TOGETHER = 8192
-_SLICE_BYTES = 4 << 20
-_SLICE_IDS = 1 << 20
+REMEMBERED = 300_000
+_SLICE_BYTES = 2 << 20
+_SLICE_IDS = 1 << 17
 
 
 class Vocabulary(NamedTuple):
@@ -89,37 +89,12 @@ def fragments(texts: pa.Array, vocabulary: Vocabulary) -> Words:
     return Words(data, start, np.append(start[1:], len(data))[: len(start)], np.searchsorted(start, offset))
 
 
-def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """``begin[0], begin[0] + 1, ...``: ``size[0]`` positions, then those of the next, and so on."""
-    ends = np.cumsum(size)
-    return np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class FragmentEncoder:
     """Ids of whole texts by the ids of their fragments."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode = tokenizer.encode_batch_fast
+        self._known = KnownIds(path, REMEMBERED)
         self._vocabulary = read_vocabulary(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._size, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
-
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        sizes, ids = [self._size], [self._ids]
-        for at in range(0, len(texts), _ENCODED_TOGETHER):
-            found = [e.ids for e in self._encode(texts[at : at + _ENCODED_TOGETHER], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.array([i for one in found for i in one], np.int32))
-        self._known.update(zip(keys, range(len(self._size), len(self._size) + len(keys))))
-        self._size, self._ids = np.concatenate(sizes), np.concatenate(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and each text's offsets in them."""
@@ -127,18 +102,14 @@ class FragmentEncoder:
         if not len(cut.start):
             return np.zeros(0, np.int32), np.zeros(len(cut.first), np.int64)
         distinct, example, which = np.unique(hash_words(cut), return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED:
-            self._forget()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._known]
-        data = cut.data.tobytes()
-        spans = zip(cut.start[example[new]].tolist(), cut.end[example[new]].tolist())
-        self._learn([keys[k] for k in new], [data[a:b].decode() for a, b in spans])
-        row = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))
-        begins = np.cumsum(self._size) - self._size
-        size = self._size[row][which]
-        ids = self._ids[_ranges(begins[row][which], size)]
-        return ids, np.concatenate([[0], np.cumsum(size)])[cut.first]
+
+        def new_texts(new: np.ndarray) -> list[str]:
+            data = cut.data.tobytes()
+            return [data[a:b].decode() for a, b in zip(cut.start[example[new]].tolist(), cut.end[example[new]].tolist())]
+
+        begin, size = self._known.look_up(distinct, new_texts)
+        ids = self._known.ids(begin[which], size[which]).astype(np.int32)
+        return ids, np.concatenate([[0], np.cumsum(size[which])])[cut.first]
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -179,7 +150,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SLICE_IDS, "right")))
                 ids = batch["ids"].slice(at, to - at).flatten().to_numpy()
                 size = known.size[ids]
-                data = known.data[_ranges(known.begin[ids], size)].tobytes()
+                data = known.data[ranges(known.begin[ids], size)].tobytes()
                 cuts = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count[at:to])])].tolist()
                 texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
                 columns = [batch["doc_id"].slice(at, to - at), batch["ids"].slice(at, to - at), pa.array(texts, pa.string())]

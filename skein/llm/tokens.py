@@ -7,6 +7,8 @@ distinct ones and looking the rest up is many times faster than encoding every t
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -16,33 +18,74 @@ from skein.llm.arrays import Words, hash_words, split_words, text_bytes
 
 # Distinct words remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 600_000
-_ENCODED_TOGETHER = 8192
+_ENCODED_TOGETHER = 2048
 
 
-class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` file whose words end at ASCII white space."""
+class KnownIds:
+    """Token ids of the texts seen so far, by the texts' hashes, in plain arrays."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        # A task has one core; the library's threads would only each hold on to memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode, self._most = tokenizer.encode_batch_fast, most
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._size = np.zeros(0, np.int64)
-        self._ids: np.ndarray = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        # The tokenizer's own result for a word takes far more memory than its ids.
-        found = [
-            e.ids
-            for at in range(0, len(texts), _ENCODED_TOGETHER)
-            for e in self._encode(texts[at : at + _ENCODED_TOGETHER], add_special_tokens=False)
-        ]
-        self._known.update(zip(hashes, range(len(self._size), len(self._size) + len(found))))
-        self._size = np.concatenate([self._size, np.fromiter(map(len, found), np.int64, len(found))])
-        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
+        self._keys = np.zeros(0, np.uint64)
+        self._begin, self._size = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def look_up(self, keys: np.ndarray, texts: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each of the sorted, distinct ``keys`` begin, and how many there are.
+
+        ``texts`` gives the texts at some positions of ``keys``; it is asked for new ones only.
+        """
+        if len(self._keys) > self._most:
+            self._forget()
+        at = np.searchsorted(self._keys, keys)
+        known = at < len(self._keys)
+        known[known] = self._keys[at[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            self._learn(keys[new], texts(new))
+            at = np.searchsorted(self._keys, keys)
+        return self._begin[at], self._size[at].astype(np.int64)
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        sizes, ids = [], [self._ids]
+        # The tokenizer's own result for a text takes far more memory than its ids.
+        for at in range(0, len(texts), _ENCODED_TOGETHER):
+            found = [e.ids for e in self._encode(texts[at : at + _ENCODED_TOGETHER], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter((i for one in found for i in one), np.uint32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
+        begin = len(self._ids) + np.cumsum(size, dtype=np.int64) - size
+        self._ids = np.concatenate(ids)
+        order = np.argsort(every := np.concatenate([self._keys, keys]), kind="stable")
+        self._keys = every[order]
+        self._begin, self._size = np.concatenate([self._begin, begin])[order], np.concatenate([self._size, size])[order]
+
+    def ids(self, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The ids at several places, on end."""
+        return self._ids[ranges(begin, size)]
+
+
+def ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``begin[0], begin[0] + 1, ...``: ``size[0]`` positions, then those of the next, and so on."""
+    ends = np.cumsum(size)
+    return np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class WordTokenizer:
+    """Encodes texts with a ``tokenizers`` file whose words end at ASCII white space."""
+
+    def __init__(self, path: str):
+        self._known = KnownIds(path, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and each text's offsets in them."""
@@ -55,21 +98,13 @@ class WordTokenizer:
         if not len(words.start):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         distinct, example, which = np.unique(_caseless_hashes(words), return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._known]
-        if new:
-            at = example[new]
+
+        def texts(new: np.ndarray) -> list[str]:
             data = words.data.tobytes()
-            spans = zip(words.start[at].tolist(), words.end[at].tolist())
-            self._learn([keys[k] for k in new], [data[a:b].decode() for a, b in spans])
-        row = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))
-        begins = np.cumsum(self._size) - self._size
-        size = self._size[row][which]
-        ends = np.cumsum(size)
-        at = np.repeat(begins[row][which] - (ends - size), size) + np.arange(ends[-1])
-        return self._ids[at], size
+            return [data[a:b].decode() for a, b in zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())]
+
+        begin, size = self._known.look_up(distinct, texts)
+        return self._known.ids(begin[which], size[which]), size[which]
 
 
 def _caseless_hashes(words: Words) -> np.ndarray:
