@@ -119,7 +119,8 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
         "conv_id",
         "in_order",
         F.array_join("segments.text", "").alias("formatted"),
-        unescape(F.array_join(F.filter("segments", lambda s: s["loss"])["text"], "")).alias("learned"),
+        # Each text on its own: the end of one and the beginning of the next may look like an escape together.
+        F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "").alias("learned"),
     )
     turns = formatted.withColumn("turns", read_turns(F.col("formatted")))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
