@@ -25,6 +25,8 @@ from skein.session import table_path
 TRAINING_DOCUMENTS = 10_000
 WINDOW_BYTES = 64
 DICTIONARY_BYTES = 8192
+# Without a toxic example nothing can be called toxic.
+_NEVER = (0.0, 0.0, 0.0, 0.0, -20.0)
 # A typical expression occurs in so large a share of its class, and so many times as often as in the other.
 LEAST_SHARE = 0.03
 LEAST_DOCUMENTS = 3
@@ -103,8 +105,8 @@ def _fit(rows: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndar
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    From either class at most ``most`` documents are taken, chosen by a hash of their id. Without
-    toxic or without ordinary examples the model holds the class that has any for certain.
+    From either class at most ``most`` documents are taken, chosen by a hash of their id. Without a text that is
+    marked toxic, as with empty ``labels``, the model calls none toxic; without ordinary ones, it calls all so.
     """
     marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -116,6 +118,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     texts = texts.select("toxic", "text").persist()
     known = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     own, other = known.get(1, 0), known.get(0, 0)
+    if not own:
+        texts.unpersist()
+        return ToxicityModel(b"", b"", _NEVER)
     # Words and their beginnings, for languages whose words have many endings.
     words = F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))
     parts = F.flatten(F.transform(words, lambda w: F.array(w, F.substring(w, 1, 4), F.substring(w, 1, 6))))
