@@ -87,6 +87,76 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def event_transitions(events: DataFrame) -> DataFrame:
+    """How often each event type directly follows another within a session, and its share of what follows.
+
+    Returns ``from_type, to_type, transitions, share``; a NULL ``from_type`` opens a session, a NULL ``to_type``
+    ends it. Repeated rows count once; rows with a NULL in any key, type or time are left out.
+
+    Sessions are ordered hour by hour, and the hours then joined by their first and last types alone, so that
+    no task sorts a whole session.
+    """
+    columns = [*SESSION_KEYS, "event_time", "event_id", "event_type"]
+    known = events.select(*columns).dropna().distinct().withColumn("hour", F.date_trunc("hour", "event_time"))
+    kind = F.col("event_type")
+    in_hour = Window.partitionBy(*SESSION_KEYS, "hour").orderBy("event_time", "event_id", "event_type")
+    steps = known.select(
+        *SESSION_KEYS, "hour", kind.alias("to_type"), F.lag(kind).over(in_hour).alias("from_type"), F.lead(kind).over(in_hour).alias("next")
+    )
+    hours = steps.groupBy(*SESSION_KEYS, "hour").agg(
+        F.max(F.when(F.col("from_type").isNull(), F.col("to_type"))).alias("first"),
+        F.max(F.when(F.col("next").isNull(), F.col("to_type"))).alias("last"),
+    )
+    of_session = Window.partitionBy(*SESSION_KEYS).orderBy("hour")
+    enters = F.struct(F.lag("last").over(of_session).alias("from_type"), F.col("first").alias("to_type"))
+    leaves = F.when(F.lead("hour").over(of_session).isNull(), F.struct(F.col("last").alias("from_type"), F.lit(None).cast("string").alias("to_type")))
+    joints = hours.select(F.array_compact(F.array(enters, leaves)).alias("steps")).select(F.inline("steps"))
+    pairs = steps.where("from_type IS NOT NULL").select("from_type", "to_type").unionByName(joints)
+    counted = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("transitions"))
+    return counted.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type")))
+
+
+def buyer_scores(events: DataFrame, grades: int = 5) -> DataFrame:
+    """Buyers rated from 1 to ``grades`` by last purchase, number of purchases and spend.
+
+    A score is ``1 + floor(grades * b / n)`` for ``b`` of ``n`` buyers with a smaller value, so equal values
+    share a score. Purchases without user or time are left out; NULL amounts add nothing.
+
+    Only the values at which scores rise are needed, ``grades - 1`` for each measure. They are found exactly, from
+    running totals over ranges of the distinct values, so no task ranks all buyers.
+    """
+    bought = purchase_events(events).where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    buyers = cut_lineage(
+        bought.groupBy("user_id").agg(
+            F.max("event_time").alias("last_purchase"),
+            F.count(F.lit(1)).alias("purchases"),
+            F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0).cast(MONEY)).alias("spend"),
+        )
+    )
+    measures = {"recency_score": F.unix_seconds("last_purchase"), "frequency_score": F.col("purchases"), "spend_score": F.col("spend")}
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), v.cast(MONEY).alias("value")) for name, v in measures.items()])
+    counts = buyers.select(F.inline(values)).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Each range of values is a part of its own; materialised, so that the parts stay as they are.
+    ranged = cut_lineage(counts.repartitionByRange("measure", "value").withColumn("part", F.spark_partition_id()))
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("measure", "part").agg(F.sum("n").alias("n"))
+    offsets = parts.select("measure", "part", F.coalesce(F.sum("n").over(before("part").partitionBy("measure")), F.lit(0)).alias("offset"))
+    smaller = F.col("offset") + F.coalesce(F.sum("n").over(before("value").partitionBy("measure", "part")), F.lit(0))
+    total = buyers.count()
+    ranked = ranged.join(offsets, ["measure", "part"]).select("measure", "value", "n", smaller.alias("smaller"))
+    # Buyers above a value have a higher score if the value's buyers include the k-th part of all.
+    rises = F.floor(grades * (F.col("smaller") + F.col("n")) / F.lit(total)) - F.floor(grades * F.col("smaller") / F.lit(total))
+    cuts = ranked.withColumn("rises", rises.cast("int")).where("rises > 0")
+    # At most grades - 1 rows for each measure, and one for its greatest value.
+    found = [(r["measure"], r["value"], r["rises"]) for r in cuts.select("measure", "value", "rises").collect()]
+
+    def score(name: str) -> Column:
+        passed = [F.when(measures[name] > F.lit(v), F.lit(n)).otherwise(0) for measure, v, n in found if measure == name]
+        return sum(passed, F.lit(1)).cast("int").alias(name)
+
+    return buyers.select("user_id", "last_purchase", "purchases", F.col("spend").cast("double").alias("spend"), *map(score, measures))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Of the users first seen in each week, how many are active in it and in each later week.
 

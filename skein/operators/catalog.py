@@ -456,6 +456,21 @@ def course_learner_growth(courses: DataFrame) -> DataFrame:
     )
 
 
+def breakthroughs(courses: DataFrame, lower: str = NEW_COURSES, upper: str = TRENDING) -> DataFrame:
+    """Courses seen in the section headed ``lower`` before they were ever seen in the one headed ``upper``.
+
+    Returns ``course_id, title, first_new, first_trending, days_between``: the latest title, the first time in
+    each section, and the full days between. One aggregation with partial results; no course is sorted.
+    """
+    first = lambda section: F.min(F.when(F.col("section_title") == section, F.col("fetched_at")))
+    latest = F.struct("fetched_at", "page_id", (-F.col("card_pos")).alias("back"), "title")
+    seen = courses.where("course_id IS NOT NULL").groupBy("course_id").agg(
+        F.max(latest)["title"].alias("title"), first(lower).alias("first_new"), first(upper).alias("first_trending")
+    )
+    days = F.timestamp_diff("DAY", F.col("first_new"), F.col("first_trending")).cast("int")
+    return seen.where("first_new < first_trending").withColumn("days_between", days)
+
+
 def page_status_summary(pages: DataFrame) -> DataFrame:
     """Fetches and empty bodies per fetch day and status (NULL status a group of its own)."""
     distinct_pages = pages.select(

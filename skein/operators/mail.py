@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.mail_headers import header_block, parse_headers
@@ -52,6 +52,38 @@ def junk_folder(folders: DataFrame, flag: str = JUNK_FLAG) -> DataFrame:
     )
 
 
+def junk_folder_history(captures: DataFrame, flag: str = JUNK_FLAG) -> DataFrame:
+    """Each account's junk folder over time: one row per longest run of captures with the same folder.
+
+    Returns ``account_id, folder, valid_from, valid_to, captures``. ``captures`` holds listings taken at several
+    times (``captured_at``); NULL stands for no usable junk folder, and for the end of the last run. Runs are
+    found month by month and then joined, so an account that is listed all the time is not sorted in one task.
+    """
+    flagged = F.col("list_line").contains(flag)
+    line = F.min_by(F.when(flagged, F.col("list_line")), F.when(flagged, F.col("list_pos")))
+    seen = captures.groupBy("account_id", "captured_at").agg(line.alias("line"))
+    single = seen.select("account_id", "captured_at", _folder_name(F.col("line")).alias("folder"), F.lit(1).alias("captures"))
+    in_months = _runs(single.withColumn("month", F.date_trunc("month", "captured_at")), "account_id", "month")
+    runs = _runs(in_months, "account_id")
+    following = F.lead("captured_at").over(Window.partitionBy("account_id").orderBy("captured_at"))
+    return runs.select(
+        "account_id", "folder", F.col("captured_at").alias("valid_from"), following.alias("valid_to"), "captures"
+    )
+
+
+def _runs(captures: DataFrame, *keys: str) -> DataFrame:
+    """Join captures that follow each other within ``keys`` and have the same folder."""
+    order = Window.partitionBy(*keys).orderBy("captured_at")
+    # The row number tells the first row of a group, whose predecessor's folder is NULL too.
+    same = (F.row_number().over(order) > 1) & F.lag("folder").over(order).eqNullSafe(F.col("folder"))
+    numbered = captures.withColumn("starts", (~same).cast("int")).withColumn("run", F.sum("starts").over(order))
+    return (
+        numbered.groupBy(*keys, "run")
+        .agg(F.first("folder").alias("folder"), F.min("captured_at").alias("captured_at"), F.sum("captures").alias("captures"))
+        .drop("run")
+    )
+
+
 def accounts_without_junk_folder(folders: DataFrame, flag: str = JUNK_FLAG) -> DataFrame:
     """Accounts with no junk folder: 'no_junk_line' or 'no_delimiter'."""
     has_flag = F.col("list_line").contains(flag)
@@ -308,7 +340,29 @@ def log_records(headers: DataFrame) -> DataFrame:
     return headers.select(*MESSAGE_KEYS, record.alias("record"))
 
 
+# Records in one file of the log, which bounds what a task reads at once.
+LOG_FILE_RECORDS = 200_000
+
+
 def append_log(records: DataFrame, log_dir: str) -> None:
     """Append the records to ``log_dir`` as UTF-8 text files, never overwriting earlier runs."""
     body = F.expr("substring(record, 1, length(record) - 2)")
-    records.select(body.alias("value")).write.mode("append").option("lineSep", "\n\n").text(log_dir)
+    writer = records.select(body.alias("value")).write.mode("append").option("lineSep", "\n\n")
+    writer.option("maxRecordsPerFile", LOG_FILE_RECORDS).text(log_dir)
+
+
+# A record ends at the first date line after its sender line; subjects and senders may hold line breaks.
+LOG_RECORD = r"(?s)Тема: (.*?)\nОт: (.*?)\nДата: (\d{4}-\d\d-\d\d \d\d:\d\d:\d\d|None)\n\n"
+
+
+def logged_mail(log: DataFrame) -> DataFrame:
+    """Records of a text log and how often each stands in it: ``subject, sender, sent_at, records``.
+
+    ``log`` has the whole text of one file in each row (``value``). What the log writes as 'None' is NULL.
+    """
+    record = F.explode(F.regexp_extract_all("value", F.lit(LOG_RECORD), F.lit(0))).alias("record")
+    fields = log.select(record).select(
+        *[F.nullif(F.regexp_extract("record", LOG_RECORD, k), F.lit("None")).alias(n) for k, n in enumerate(("subject", "sender", "sent"), 1)]
+    )
+    sent_at = F.to_timestamp_ntz("sent", F.lit("yyyy-MM-dd HH:mm:ss")).alias("sent_at")
+    return fields.groupBy("subject", "sender", sent_at).agg(F.count(F.lit(1)).alias("records"))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.mail_content import letter_runs, linked_hosts, message_content
-from skein.operators.mail import MESSAGE_KEYS, junk_folder
-from skein.session import spread
+from skein.operators.mail import MESSAGE_KEYS, junk_folder, with_headers
+from skein.session import cut_lineage, spread
 
 SOURCE_KEYS = ["source", *MESSAGE_KEYS]
 INBOX = "INBOX"
@@ -86,3 +86,104 @@ def file_report(files: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*SOURCE_KEYS)).alias("messages"),
         F.count_distinct("account_id").alias("accounts"),
     )
+
+
+# ---------------------------------------------------------------- inbox messages like junk
+
+
+def message_subjects(**tables: DataFrame) -> DataFrame:
+    """``source, account_id, folder, message_id, subject`` of each message, all chunks of the subject decoded."""
+    read = [with_headers(mail).select(F.lit(name).alias("source"), *MESSAGE_KEYS, F.col("subject_full").alias("subject")) for name, mail in tables.items()]
+    return reduce(DataFrame.unionByName, read)
+
+
+def _accounts_with(junk: DataFrame, trait: str) -> tuple[DataFrame, DataFrame]:
+    """Accounts whose junk has each value of ``trait``: one row for each, and their number."""
+    pairs = junk.select(trait, "account_id").distinct()
+    return pairs, pairs.groupBy(trait).agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def missed_junk(subjects: DataFrame, files: DataFrame) -> DataFrame:
+    """Inbox messages that share their subject or an attached file with junk of other accounts.
+
+    Both inputs come with ``is_junk``. Returns ``source, account_id, message_id, subject, subject_accounts,
+    file_accounts``: the other accounts with such junk, each once. NULL or empty subjects and empty files match
+    nothing, and neither does an account's own junk.
+
+    Messages never meet each other: they meet the number of accounts for their subject. Messages with the same
+    files are looked up once, however many there are.
+    """
+    named = subjects.where("subject <> ''")
+    owners, counts = _accounts_with(named.where("is_junk"), "subject")
+    own = F.col("own").isNotNull().cast("bigint")
+    by_subject = (
+        named.where("NOT is_junk")
+        .join(counts, "subject")
+        .join(owners.withColumn("own", F.lit(True)), ["subject", "account_id"], "left")
+        .select(*SOURCE_KEYS, (F.col("accounts") - own).alias("subject_accounts"))
+    )
+    filled = files.where("size_bytes > 0")
+    holders, _ = _accounts_with(filled.where("is_junk"), "sha256")
+    known = filled.where("NOT is_junk").join(holders.select("sha256").distinct(), "sha256", "left_semi")
+    carried = (
+        known.join(holders.withColumn("own", F.lit(True)), ["sha256", "account_id"], "left")
+        .groupBy(*SOURCE_KEYS)
+        .agg(F.array_sort(F.collect_set("sha256")).alias("files"), F.max(own).alias("own_junk"))
+    )
+    sets = carried.select("files").distinct().withColumn("sha256", F.explode("files")).join(holders, "sha256")
+    sets = sets.groupBy("files", "account_id").agg(F.lit(1).alias("one")).groupBy("files").agg(F.count("one").alias("accounts"))
+    by_file = carried.join(sets, "files").select(*SOURCE_KEYS, (F.col("accounts") - F.col("own_junk")).alias("file_accounts"))
+    found = by_subject.join(by_file, SOURCE_KEYS, "full").na.fill(0, ["subject_accounts", "file_accounts"])
+    return (
+        subjects.where("NOT is_junk")
+        .join(found.where("subject_accounts + file_accounts > 0"), SOURCE_KEYS)
+        .select("source", "account_id", "message_id", "subject", "subject_accounts", "file_accounts")
+    )
+
+
+# ---------------------------------------------------------------- search
+
+# Words are dealt into so many folders of the index; a search opens those of its words.
+INDEX_PARTS = 64
+
+
+def _index_part(word: Column | str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def write_word_index(bodies: DataFrame, index_dir: str) -> None:
+    """Write a word index of message bodies: ``words``, where each word occurs, and ``totals`` of all messages.
+
+    Messages without a readable body are left out; those without a word count towards the totals.
+    """
+    words = letter_runs(F.col("body"), F.col("content_type"))
+    read = cut_lineage(bodies.where("body IS NOT NULL").select(*SOURCE_KEYS, words.alias("words")))
+    length = F.size("words").alias("length")
+    # All words of a message are counted in the task that reads it; the shuffle carries distinct ones.
+    found = read.select(*SOURCE_KEYS, length, F.explode("words").alias("word")).groupBy(*SOURCE_KEYS, "length", "word")
+    parts = found.agg(F.count(F.lit(1)).alias("times")).withColumn("part", _index_part("word"))
+    # Large parts are split over several tasks; sorted files let a search skip most row groups.
+    parts = parts.hint("rebalance", "part").sortWithinPartitions("part", "word")
+    parts.write.partitionBy("part").parquet(f"{index_dir}/words")
+    totals = read.agg(F.count(F.lit(1)).alias("messages"), F.avg(length).alias("mean_length"))
+    totals.write.parquet(f"{index_dir}/totals")
+
+
+def search_mail(words: DataFrame, totals: DataFrame, asked: list[str], most: int = 100) -> DataFrame:
+    """The ``most`` messages that match the ``asked`` words best by BM25, from a word index.
+
+    Returns ``rank, source, account_id, folder, message_id, score``. Rare words weigh more, and further uses of
+    a word add less and less, the more so in long messages. Equal scores rank by the message's keys.
+    """
+    asked = sorted({word.lower() for word in asked})
+    wanted = words.where(F.col("part").isin(*[_index_part(F.lit(w)) for w in asked]) & F.col("word").isin(*asked))
+    # One row for each word asked for.
+    uses = wanted.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    every, mean = totals.select("messages").scalar(), totals.select("mean_length").scalar()
+    n, times = F.col("n"), F.col("times")
+    rarity = F.log(1 + (every - n + 0.5) / (n + 0.5))
+    weight = rarity * 2.2 * times / (times + 1.2 * (0.25 + 0.75 * F.col("length") / mean))
+    scored = wanted.join(uses, "word").groupBy(*SOURCE_KEYS).agg(F.round(F.sum(weight), 6).alias("score"))
+    order = [F.desc("score"), *SOURCE_KEYS]
+    best = scored.orderBy(*order).limit(most)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *SOURCE_KEYS, "score")

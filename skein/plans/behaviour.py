@@ -56,6 +56,40 @@ FROM v LEFT JOIN c USING (user_id, session_id) LEFT JOIN p USING (user_id, sessi
 """
 
 
+def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which event type directly follows which within sessions, with how sessions begin and end."""
+    return behaviour.event_transitions(_events(spark, tables_dir))
+
+
+EVENT_TRANSITIONS_SQL = EVENTS_SQL + """,
+e AS (SELECT DISTINCT user_id, session_id, event_type, event_id, event_time FROM ev
+      WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND event_type IS NOT NULL
+        AND event_id IS NOT NULL AND event_time IS NOT NULL),
+s AS (SELECT lag(event_type) OVER w AS from_type, event_type, lead(event_type) OVER w AS next FROM e
+      WINDOW w AS (PARTITION BY user_id, session_id ORDER BY event_time, event_id, event_type)),
+p AS (SELECT from_type, event_type AS to_type FROM s UNION ALL SELECT event_type, NULL FROM s WHERE next IS NULL)
+SELECT from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share FROM p GROUP BY 1, 2
+"""
+
+
+def buyer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by recency, number and total of purchases."""
+    return behaviour.buyer_scores(_events(spark, tables_dir))
+
+
+BUYER_SCORES_SQL = EVENTS_SQL + """,
+b AS (SELECT user_id, max(event_time) AS last_purchase, count(*) AS purchases,
+             coalesce(sum(CAST(amount AS DECIMAL(38, 2))), 0) AS spend
+      FROM ev WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1)
+SELECT user_id, last_purchase, purchases, CAST(spend AS DOUBLE) AS spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY b.spend) - 1) // count(*) OVER () AS INT) AS spend_score
+FROM b
+"""
+
+
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users by the week in which they were first seen, and how many came back in each later week."""
     return behaviour.weekly_retention(_events(spark, tables_dir))

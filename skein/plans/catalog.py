@@ -185,6 +185,11 @@ def course_learner_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.course_learner_growth(_course_table(spark, tables_dir))
 
 
+def new_course_breakthroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses that rose from the new list to the trending list, and how long each took."""
+    return ops.breakthroughs(_course_table(spark, tables_dir))
+
+
 def featured_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course titles in the trending and the new list of every parsable page."""
     return ops.featured_titles(_cards(spark, tables_dir))

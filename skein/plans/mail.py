@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein import session as sess
 from skein.operators import mail as ops
-from skein.sources.mail import load_mail_folders, load_mail_raw
+from skein.sources.mail import load_folder_captures, load_mail_folders, load_mail_raw
 
 AS_OF = dt.datetime(2024, 2, 20, 0, 0, 0)
 
@@ -167,6 +167,32 @@ def junk_mail_log(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return write_log(spark, _junk_headers(spark, tables_dir), f"{out}/log", stage)
 
 
+def junk_log_reload(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Load the text log in ``log_dir`` back into a table; ``records`` shows what was logged more than once."""
+    sess.prepare(spark)
+    return ops.logged_mail(spark.read.text(log_dir, wholetext=True))
+
+
+def junk_folder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which folder was each account's junk folder over time."""
+    sess.prepare(spark)
+    return ops.junk_folder_history(load_folder_captures(spark, tables_dir))
+
+
+JUNK_FOLDER_HISTORY_SQL = r"""
+WITH c AS (SELECT account_id, captured_at, arg_min(list_line, list_pos) FILTER (WHERE contains(list_line, '\Junk')) AS line
+           FROM mail_folder_captures GROUP BY 1, 2),
+f AS (SELECT account_id, captured_at, CASE WHEN contains(line, ' "/" ')
+             THEN trim(substr(line, instr(line, ' "/" ') + 5), '"') END AS folder FROM c),
+s AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(folder) OVER w IS NOT DISTINCT FROM folder THEN 0 ELSE 1 END AS starts
+      FROM f WINDOW w AS (PARTITION BY account_id ORDER BY captured_at)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY account_id ORDER BY captured_at) AS run FROM s)
+SELECT account_id, any_value(folder) AS folder, min(captured_at) AS valid_from,
+       lead(min(captured_at)) OVER (PARTITION BY account_id ORDER BY min(captured_at)) AS valid_to, count(*) AS captures
+FROM r GROUP BY account_id, run
+"""
+
+
 def junk_mail_report(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

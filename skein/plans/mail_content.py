@@ -56,3 +56,38 @@ def junk_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess.prepare(spark)
     files = ops.message_files(mail_mime=load_mail(spark, tables_dir, "mail_mime"))
     return ops.file_report(ops.in_junk(files, load_mail_folders(spark, tables_dir)))
+
+
+def missed_junk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox messages that other accounts filed as junk, told by subject or attached file."""
+    sess.prepare(spark)
+    mail, folders = {name: load_mail(spark, tables_dir, name) for name in TABLES}, load_mail_folders(spark, tables_dir)
+    # Both are read several times; messages are parsed once.
+    subjects = sess.cut_lineage(ops.junk_or_inbox(ops.message_subjects(**mail), folders))
+    files = ops.message_files(**mail).select(*ops.SOURCE_KEYS, "sha256", "size_bytes")
+    return ops.missed_junk(subjects, sess.cut_lineage(ops.junk_or_inbox(files, folders)))
+
+
+SEARCH_WORDS = ("password", "пароль", "verify")
+
+
+def mail_search(
+    spark: SparkSession,
+    tables_dir: str,
+    words: tuple[str, ...] = SEARCH_WORDS,
+    index_dir: str | None = None,
+    bodies_dir: str | None = None,
+) -> DataFrame:
+    """Make all mail searchable and return the 100 messages that match ``words`` best.
+
+    The word index goes to ``index_dir``, a new folder; :func:`search_index` answers further searches from it.
+    """
+    out = index_dir or sess.run_dir(spark, "mail_search")
+    ops.write_word_index(_bodies(spark, tables_dir, bodies_dir), out)
+    return search_index(spark, out, words)
+
+
+def search_index(spark: SparkSession, index_dir: str, words: tuple[str, ...]) -> DataFrame:
+    """Search the word index that :func:`mail_search` wrote; no message is read again."""
+    read = lambda part: spark.read.parquet(f"{index_dir}/{part}")
+    return ops.search_mail(read("words"), read("totals"), list(words))

@@ -26,6 +26,12 @@ def load_mail_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FOLDERS_SCHEMA).parquet(table_path(tables_dir, "mail_folders"))
 
 
+def load_folder_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folder listings captured at several times."""
+    schema = "account_id bigint, captured_at timestamp_ntz, list_pos int, list_line string"
+    return spark.read.schema(schema).parquet(table_path(tables_dir, "mail_folder_captures"))
+
+
 def load_mail(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of whole messages: ``mail_raw``, or ``mail_mime`` for those with attachments."""
     return spark.read.schema(RAW_MAIL_SCHEMA).parquet(table_path(tables_dir, name))

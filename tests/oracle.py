@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ("activity_log", "mail_folders", "mail_raw", "catalog_pages")
+TABLES = ("activity_log", "mail_folders", "mail_folder_captures", "mail_raw", "catalog_pages")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:

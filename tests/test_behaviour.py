@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 
 JOBS = [
     "session_gap_sessions", "session_funnel", "weekly_retention", "activity_log_repair", "purchase_totals", "session_totals",
+    "event_transitions", "buyer_scores",
 ]
 SCHEMA = "event_id long, user_id long, session_id string, event_type string, timestamp string, amount double"
 
@@ -85,3 +86,27 @@ def test_means_round_halves_away_from_zero(spark):
     assert behaviour.rounded_purchase_totals(spark.createDataFrame(minus, SCHEMA)).first()[2] == -0.02
     none = behaviour.rounded_purchase_totals(spark.createDataFrame([], SCHEMA)).first()
     assert tuple(none) == (0, None, None)
+
+
+def test_transitions_cross_hours_and_ignore_copies(spark):
+    rows = [
+        (1, "a", "view", "00:10"), (1, "a", "view", "00:59"), (1, "a", "purchase", "03:00"), (1, "a", "view", None),
+        (2, "a", "view", "00:10"), (None, "a", "view", "00:10"), (2, None, "view", "00:10"),
+    ]
+    events = _events(spark, rows)
+    got = {tuple(r) for r in behaviour.event_transitions(events.unionByName(events)).collect()}
+    assert got == {
+        (None, "view", 2, 1.0), ("view", "view", 1, 1 / 3), ("view", "purchase", 1, 1 / 3), ("view", None, 1, 1 / 3),
+        ("purchase", None, 1, 1.0),
+    }
+    assert behaviour.event_transitions(events.limit(0)).count() == 0
+
+
+def test_equal_buyers_share_a_score(spark):
+    times = {1: ["01:00"], 2: ["01:00", "02:00"], 3: ["05:00"], 4: ["03:00"] * 3, 5: ["04:00"], 6: ["04:00"], 7: [None]}
+    events = _events(spark, [(user, "s", "purchase", at) for user, all_times in times.items() for at in all_times])
+    scores = {r[0]: tuple(r)[2:] for r in behaviour.buyer_scores(events).collect()}
+    assert scores == {
+        1: (1, 0.0, 1, 1, 1), 2: (2, 0.0, 1, 4, 1), 3: (1, 0.0, 5, 1, 1), 4: (3, 0.0, 2, 5, 1), 5: (1, 0.0, 3, 1, 1), 6: (1, 0.0, 3, 1, 1),
+    }
+    assert behaviour.buyer_scores(events.limit(0)).count() == 0

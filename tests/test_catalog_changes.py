@@ -130,3 +130,19 @@ def test_cards_are_counted_before_copies_are_dropped(spark, tables):
     assert {r["page_id"]: r["card_count"] for r in got.collect()} == {1: 4, 2: 1, 3: 3, 5: 0, 7: 2, 8: 1}
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "cards" not in plan[: plan.index("Exchange")]
+
+
+def test_breakthroughs(spark):
+    hour = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(hours=n)
+    rows = [
+        # Rose after 47 hours; its latest title stands in another section.
+        (1, hour(0), 0, NEW, 1, "old"), (2, hour(47), 0, TRENDING, 1, "mid"), (3, hour(60), 5, "x", 1, "b"), (3, hour(60), 4, None, 1, "a"),
+        # Trending first, at once, never, and without an id.
+        (1, hour(0), 1, TRENDING, 2, "t"), (2, hour(1), 1, NEW, 2, "t"), (1, hour(0), 2, NEW, 3, "t"), (1, hour(0), 3, TRENDING, 3, "t"),
+        (1, hour(0), 6, NEW, 4, "t"), (1, hour(0), 7, NEW, None, "t"), (2, hour(9), 7, TRENDING, None, "t"),
+    ]
+    courses = spark.createDataFrame(
+        rows, "page_id long, fetched_at timestamp_ntz, card_pos int, section_title string, course_id long, title string"
+    )
+    assert [tuple(r) for r in ops.breakthroughs(courses).collect()] == [(1, "a", hour(0), hour(47), 1)]
+    assert ops.breakthroughs(courses.limit(0)).count() == 0
