@@ -190,7 +190,7 @@ def test_attention_slopes_match_differences():
     model.w = {name: w.astype(float) for name, w in model.w.items()}
 
     def loss():
-        weight, classes = np.exp(model._forward(before, 9)[0]), np.exp(model.w["classes"])
+        weight, classes = np.exp(model._forward(before)[0]), np.exp(model.w["classes"])
         chance = (classes / classes.sum(1, keepdims=True)).T[target]
         return -np.log((weight * chance).sum(2) / weight.sum(2)).mean()
 
@@ -203,6 +203,22 @@ def test_attention_slopes_match_differences():
         w[at] = kept
 
 
+def test_every_id_is_scored_once_from_its_own_text():
+    rng = np.random.default_rng(2)
+    model = AttentionModel(Vocabulary(np.arange(400)))
+    texts = [rng.integers(0, 400, n) for n in (0, 1, 16, 17, 90)]
+    first = np.cumsum([0, *map(len, texts)])
+    got = model.log_probabilities(np.concatenate(texts), first, 2)
+    alone = [model.log_probabilities(t, np.array([0, len(t)]), 2) for t in texts if len(t)]
+    assert np.allclose(got, np.concatenate(alone), atol=1e-4)
+    # The first window by the plain formula.
+    ids = texts[-1][:16]
+    kind = model.vocabulary.of[np.append(2, ids)]
+    weight, classes = np.exp(model._forward(kind[None, :-1])[0][0]), np.exp(model.w["classes"])
+    chance = (weight * (classes / classes.sum(1, keepdims=True)).T[kind[1:]]).sum(1) / weight.sum(1)
+    assert np.allclose(alone[-1][:16], np.log(chance) + model.vocabulary.within[ids], atol=1e-4)
+
+
 @needs_tokenizer
 def test_word_frequency_scores_are_exact(docs):
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, 2, 7, TOKENIZER).collect()}
