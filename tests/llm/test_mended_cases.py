@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
+import pytest
 
-from skein.llm import chat, near_duplicates, toxicity
+from skein.llm import chat, language_model, near_duplicates, toxicity
+from skein.llm.packing import TOKENIZER_FILE
 
 
 def test_learned_texts_are_read_back_one_by_one(spark):
@@ -59,3 +62,12 @@ def test_likely_partners_agree_in_most_registers():
     labels[100] = labels[99]
     one, other = near_duplicates.likely_partners(sketches, labels, 0.8)
     assert sorted(zip(one.tolist(), other.tolist())) == [(7, 200), (200, 7)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_language_model_of_empty_tables_and_texts(spark):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
+    docs = spark.createDataFrame([(1, None), (2, ""), (None, " ")], "doc_id long, text string")
+    assert language_model.score_texts(docs.limit(0), 2, 7, path).count() == 0
+    scores = language_model.score_texts(docs, 2, 7, path).collect()
+    assert [r["n_tokens"] for r in scores] == [1, 1, 1] and all(r["score"] <= 0 for r in scores)
