@@ -45,7 +45,7 @@ def parsable(pages: DataFrame) -> DataFrame:
     return spread(pages.where(F.col("status_code") == F.lit(200)))
 
 
-def parsed_pages(pages: DataFrame, with_markup: bool = False, **selectors: str) -> DataFrame:
+def parsed_pages(pages: DataFrame, with_markup: bool | str = False, **selectors: str) -> DataFrame:
     """Parsable pages with their ``sections`` and ``cards`` arrays, one row per page."""
     parsed = parsable(pages).select(
         "page_id", "url", "fetched_at", page_extract(F.col("html"), with_markup=with_markup, **selectors).alias("p")

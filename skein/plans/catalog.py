@@ -15,7 +15,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_catalog_pages(spark, tables_dir)
 
 
-def _cards(spark: SparkSession, tables_dir: str, with_markup: bool = False) -> DataFrame:
+def _cards(spark: SparkSession, tables_dir: str, with_markup: bool | str = False) -> DataFrame:
     return ops.page_cards(ops.parsed_pages(_pages(spark, tables_dir), with_markup=with_markup))
 
 
@@ -54,7 +54,7 @@ def trending_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with its enclosing section and markup."""
-    return _cards(spark, tables_dir, with_markup=True).select("page_id", "card_pos", "section_pos", "card_html")
+    return _cards(spark, tables_dir, with_markup="cards").select("page_id", "card_pos", "section_pos", "card_html")
 
 
 def cards_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
