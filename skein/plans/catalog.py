@@ -49,7 +49,7 @@ def page_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sections headed 'В тренде', with their markup."""
-    return ops.trending_sections(ops.parsed_pages(_pages(spark, tables_dir), with_markup=True))
+    return ops.trending_sections(ops.parsed_pages(_pages(spark, tables_dir), with_markup="sections"))
 
 
 def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,3 +26,14 @@ def test_pages_reach_the_parser_in_small_batches(spark):
     cards = ops.page_cards(ops.parsed_pages(_pages(spark), with_markup="cards")).orderBy("page_id", "card_pos").collect()
     assert [(c.page_id, c.title, c.course_id) for c in cards[:2]] == [(0, "One <1>", 7), (0, "Two", 8)]
     assert len(cards) == 6 and all(c.card_html.startswith("<li") for c in cards)
+
+
+def test_trending_sections_carry_no_markup_of_cards(spark, scratch):
+    from skein.plans.catalog import trending_sections
+
+    _pages(spark).write.parquet(f"{scratch}/catalog_pages.parquet")
+    sections = trending_sections(spark, scratch).collect()
+    assert [s.section_html[:8] for s in sections] == ["<section"] * 3
+    parsed = ops.parsed_pages(_pages(spark), with_markup="sections").first()
+    assert parsed.sections[0].section_html.endswith("</section>")
+    assert [c.card_html for c in parsed.cards] == [None, None]
