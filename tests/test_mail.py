@@ -153,3 +153,18 @@ def test_top_domains_law(spark, sf001):
     assert len(top) <= 20
     assert all(d in top for d, c in exact.items() if d is not None and c > n / 20)
     assert all(abs(top[d] - exact[d]) <= n / 100 and exact[d] > n / 100 for d in top)
+
+
+def test_ingested_archive_has_few_files_for_each_account(spark, scratch):
+    import glob
+    import os
+
+    from skein.plans.mail import mail_archive_ingest
+
+    for account in range(3):
+        os.makedirs(f"{scratch}/archive/account_id={account}/folder=INBOX")
+        for k in range(40):
+            with open(f"{scratch}/archive/account_id={account}/folder=INBOX/{k}.eml", "wb") as out:
+                out.write(b"Subject: made up for this test\r\n\r\n")
+    assert mail_archive_ingest(spark, f"{scratch}/archive", f"{scratch}/table").count() == 120
+    assert len(glob.glob(f"{scratch}/table/account_id=*/*.parquet")) == 3
