@@ -168,3 +168,17 @@ def test_ingested_archive_has_few_files_for_each_account(spark, scratch):
                 out.write(b"Subject: made up for this test\r\n\r\n")
     assert mail_archive_ingest(spark, f"{scratch}/archive", f"{scratch}/table").count() == 120
     assert len(glob.glob(f"{scratch}/table/account_id=*/*.parquet")) == 3
+
+
+def test_small_message_files_are_read_by_few_tasks(spark, scratch):
+    import os
+
+    from skein.sources.mail import mail_scan
+
+    os.makedirs(f"{scratch}/account_id=1/folder=INBOX")
+    for k in range(600):
+        with open(f"{scratch}/account_id=1/folder=INBOX/{k}.eml", "wb") as out:
+            out.write(b"Subject: made up for this test\r\n\r\n")
+    messages = mail_scan(spark, scratch)
+    assert messages.count() == 600
+    assert messages.rdd.getNumPartitions() <= 10
