@@ -10,10 +10,11 @@ Registers are banded to find candidates, each linked to the first document of it
 before it, never all with all. Overlaps of the whole multisets verify the links, and linked documents
 form groups.
 
-Where a bucket's first document turns out to be unlike some member, the others may still be alike. Documents
-in such buckets are compared by their signatures, all with all of a bucket but inside one task and in bounded
-parts, and only the likeliest partners of each leave it to be verified. Documents that are known to be in one
-group need no further link between them, so each bucket takes only a few of them, and in every bucket others.
+Where a bucket's first document turns out to be unlike some member, the others may still be alike. All documents
+of such buckets are compared, but for those already known to be in one group: by their signatures first, and by
+their multisets where those are nearly alike enough. A large bucket is dealt into blocks, and each pair of
+blocks is compared by itself, so that no task holds more than two. A block pair reports only links that join
+groups, never all with all.
 """
 
 from __future__ import annotations
@@ -32,17 +33,12 @@ from skein.session import cut_lineage, table_path
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 16, 4
-_SLICE_BYTES = 4 << 20
-# A document is compared with so many others of its bucket at most. Larger buckets are split by further
-# registers, one for each factor of 1.4 in size, so that documents stay together with those most like them.
-_COMPARED_TOGETHER = 1024
-_SPLIT_FACTOR = 1.4
-_PARTNERS = 8
+_SLICE_BYTES = 2 << 20
+# Shingles and signatures of a bucket's documents that are compared with one another in one block, and what a
+# document counts for besides its shingles.
+_BLOCK_BYTES, _MEMBER_BYTES = 8 << 20, 8 << 10
 # So many registers tell the similarity within this margin, but for one pair in a thousand.
 _SKETCH_REGISTERS, _SKETCH_MARGIN = 256, 0.08
-_SKETCH_BANDS = 8
-# Members of one group that a bucket takes at most.
-_OF_ONE_GROUP = 16
 
 
 def shingles(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -155,15 +151,21 @@ def _bags(docs: DataFrame) -> DataFrame:
 
 def similarity(one: bytes, other: bytes) -> float:
     """Weighted Jaccard similarity of two bags."""
-    a, b = np.frombuffer(one, "<u4"), np.frombuffer(other, "<u4")
-    both = np.concatenate([_numbered(a), _numbered(b)])
-    common = len(both) - len(np.unique(both))
-    return common / max(1, len(a) + len(b) - common)
+    return _overlap(_numbered(one), _numbered(other))
 
 
-def _numbered(bag: np.ndarray) -> np.ndarray:
+def _numbered(bag: bytes) -> np.ndarray:
     """Entries of a sorted bag told apart by how often the same came before."""
-    return (bag.astype(np.uint64) << np.uint64(32)) + (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
+    entries = np.frombuffer(bag, "<u4")
+    return (entries.astype(np.uint64) << np.uint64(32)) + (np.arange(len(entries)) - np.searchsorted(entries, entries)).astype(np.uint64)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of common entries among all of two sorted arrays of distinct ones."""
+    if not len(a) or not len(b):
+        return 0.0
+    common = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+    return common / (len(a) + len(b) - common)
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -195,66 +197,82 @@ def _unsettled(compared: DataFrame, least: float) -> DataFrame:
     return cut_lineage(named.select("doc_id", F.coalesce("label", "doc_id").alias("label")))
 
 
-def likely_partners(sketches: np.ndarray, labels: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs: each row with the rows of other labels that agree with it in most registers.
+def likely_partners(sketches: np.ndarray, labels: np.ndarray, least: float, cut: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of rows of different labels that agree at least in a share of ``least``, likeliest first.
 
-    They agree at least in a share of ``least``.
+    With a ``cut``, only pairs of a row before it and one from there on.
     """
-    one, other = [], []
-    for at in range(0, len(sketches), 16):
-        same = (sketches[at : at + 16, None] == sketches[None]).mean(axis=2)
-        same[labels[at : at + 16, None] == labels[None]] = 0
-        most = np.argpartition(-same, min(_PARTNERS, len(sketches)) - 1, axis=1)[:, :_PARTNERS]
-        row, nth = np.nonzero(np.take_along_axis(same, most, axis=1) >= least)
+    one, other, likeness = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    rows = cut or len(sketches)
+    for at in range(0, rows, 16):
+        to = min(rows, at + 16)
+        same = np.count_nonzero(sketches[at:to, None] == sketches[None, cut:], axis=2) / sketches.shape[1]
+        row, column = np.nonzero((same >= least) & (labels[at:to, None] != labels[None, cut:]))
         one.append(at + row)
-        other.append(most[row, nth])
-    return np.concatenate(one), np.concatenate(other)
-
-
-def _pairs_by_signature(docs: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a < b`` with different labels among ``docs`` (``doc_id, label, text``) whose signatures are alike."""
-    signed = _band_rows(docs, _SKETCH_BANDS, BAND_REGISTERS, _SKETCH_REGISTERS).join(docs.select("doc_id", "label"), "doc_id")
-    one = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("bucket", "doc_id")).alias("one")
-    few = signed.groupBy("bucket", "label", F.pmod(F.xxhash64("doc_id"), F.lit(_OF_ONE_GROUP))).agg(one)
-    members = cut_lineage(few.select("bucket", "label", "one.*"))
-    sizes = cut_lineage(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    splits = F.greatest(F.lit(0), F.ceil(F.log(F.col("n") / _COMPARED_TOGETHER) / float(np.log(_SPLIT_FACTOR)))).cast("int")
-    # Which registers split a bucket depends on the bucket.
-    begin = (F.pmod("bucket", F.lit(_SKETCH_REGISTERS // 2)) + 1).cast("int")
-    parts = members.join(sizes, "bucket").withColumn("part", F.substring("sketch", begin, splits))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            yield from pairs(table, whole=False)
-            rest = table.slice(_group_starts(table)[-1]).combine_chunks().to_batches()[0]
-        if rest is not None:
-            yield from pairs(pa.Table.from_batches([rest]), whole=True)
-
-    def pairs(table: pa.Table, whole: bool) -> Iterator[pa.RecordBatch]:
-        ids, labels = table["doc_id"].to_numpy(), table["label"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        cuts = _group_starts(table)
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for begin, end in zip(cuts, [*cuts[1:], len(ids)] if whole else cuts[1:]):
-            for at in range(begin, end, _COMPARED_TOGETHER):
-                to = min(end, at + _COMPARED_TOGETHER)
-                if to - at > 1:
-                    x, y = likely_partners(sketches[at:to], labels[at:to], least - _SKETCH_MARGIN)
-                    a.append(ids[at + x])
-                    b.append(ids[at + y])
-        a, b = np.concatenate(a), np.concatenate(b)
-        yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    grouped = parts.select("bucket", "part", "doc_id", "label", "sketch").repartition("bucket", "part")
-    return cut_lineage(grouped.sortWithinPartitions("bucket", "part", "sketch").mapInArrow(compare, "a bigint, b bigint").distinct())
-
-
-def _group_starts(table: pa.Table) -> list[int]:
-    """Where the groups of equal ``bucket`` and ``part`` begin in a sorted table."""
-    bucket, part = table["bucket"].to_numpy(), np.array(table["part"].to_pylist(), object)
-    return [0, *(np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1).tolist()]
+        other.append(cut + column)
+        likeness.append(same[row, column])
+    order = np.argsort(-np.concatenate(likeness), kind="stable")
+    return np.concatenate(one)[order], np.concatenate(other)[order]
+
+
+def _joining_links(rows: pa.Table, least: float) -> pa.Table:
+    """``a, b, similarity`` of links that join all documents of a block pair that belong together."""
+    first = rows["block"].to_numpy() == rows["low"].to_numpy()
+    order, cut = np.argsort(~first, kind="stable"), int(first.sum()) % len(first)
+    ids, labels = rows["doc_id"].to_numpy()[order], rows["label"].to_numpy()[order]
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
+    bags = rows["bag"].take(pa.array(order)).to_pylist()
+    numbered: dict[int, np.ndarray] = {}
+    found = []
+    for x, y in zip(*[at.tolist() for at in likely_partners(sketches, labels, least - _SKETCH_MARGIN, cut)]):
+        # The labels change as groups are joined; without a cut, each pair comes both ways.
+        if labels[x] == labels[y] or x > y:
+            continue
+        for at in (x, y):
+            if at not in numbered:
+                numbered[at] = _numbered(bags[at])
+        alike = _overlap(numbered[x], numbered[y])
+        if alike >= least:
+            found.append((min(ids[x], ids[y]), max(ids[x], ids[y]), alike))
+            labels[labels == labels[y]] = labels[x]
+    a, b, alike = zip(*found) if found else ([], [], [])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "similarity": pa.array(alike, pa.float64())})
+
+
+def _links_within_buckets(docs: DataFrame, least: float) -> DataFrame:
+    """Links that join all groups among ``docs`` (``doc_id, label, text``) with documents alike in a common bucket."""
+    signed = cut_lineage(_band_rows(docs, BANDS, BAND_REGISTERS, _SKETCH_REGISTERS))
+    bags = cut_lineage(_bags(docs).join(docs.select("doc_id", "label"), "doc_id"))
+    members = signed.select("bucket", "doc_id").join(
+        bags.select("doc_id", "label", (F.octet_length("bag") + _MEMBER_BYTES).alias("size")), "doc_id"
+    )
+    by_label = members.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
+    buckets = by_label.groupBy("bucket").agg(
+        F.max_by("label", "size").alias("main"), F.max("size").alias("of_main"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("labels")
+    )
+    # Documents of the main label need no comparison with each other, so their blocks only meet those of the rest.
+    blocks = lambda size: F.ceil(size / _BLOCK_BYTES).cast("int")
+    small = F.col("size") <= _BLOCK_BYTES
+    mixed = cut_lineage(
+        buckets.where("labels > 1").select(
+            "bucket",
+            "main",
+            F.when(small, 1).otherwise(blocks(F.col("size") - F.col("of_main"))).alias("rest_blocks"),
+            F.when(small, 0).otherwise(blocks(F.col("of_main"))).alias("main_blocks"),
+        )
+    )
+    deal = lambda count: F.pmod(F.xxhash64("doc_id", "bucket"), count).cast("int")
+    in_main = (F.col("label") == F.col("main")) & (F.col("main_blocks") > 0)
+    block = F.when(in_main, F.col("rest_blocks") + deal(F.col("main_blocks"))).otherwise(deal(F.col("rest_blocks")))
+    met = F.when(in_main, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks"))
+    dealt = signed.join(mixed, "bucket").join(bags, "doc_id").withColumn("block", block)
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "label", "sketch", "bag"
+    )
+    links = paired.groupBy("bucket", "low", "high").applyInArrow(
+        lambda rows: _joining_links(rows, least), "a bigint, b bigint, similarity double"
+    )
+    return cut_lineage(links.dropDuplicates(["a", "b"]))
 
 
 def verified_links(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -262,8 +280,7 @@ def verified_links(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFram
     compared = _compared(docs, cut_lineage(_links(_band_rows(docs, BANDS, BAND_REGISTERS))))
     unsettled = _unsettled(compared, least)
     if not unsettled.isEmpty():
-        more = _pairs_by_signature(docs.join(unsettled, "doc_id"), least)
-        compared = compared.unionByName(_compared(docs, more.join(compared, ["a", "b"], "left_anti")))
+        compared = compared.unionByName(_links_within_buckets(docs.join(unsettled, "doc_id"), least))
     return compared.where(F.col("similarity") >= least)
 
 

@@ -64,6 +64,33 @@ def test_likely_partners_agree_in_most_registers():
     assert sorted(zip(one.tolist(), other.tolist())) == [(7, 200), (200, 7)]
 
 
+def test_all_likely_partners_are_told():
+    sketches, labels = np.zeros((40, 64), np.uint8), np.arange(40)
+    one, other = near_duplicates.likely_partners(sketches, labels, 0.8)
+    assert len(set(zip(one.tolist(), other.tolist()))) == 40 * 39
+    one, other = near_duplicates.likely_partners(sketches, labels, 0.8, 10)
+    assert sorted(zip(one.tolist(), other.tolist())) == [(x, y) for x in range(10) for y in range(10, 40)]
+
+
+def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
+    """All texts come from one template and share buckets, but each is near its twin only."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK_BYTES", 200_000, raising=False)
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(300)]
+    rows = []
+    for k in range(150):
+        words = list(base)
+        # Fourteen edits in each: too many for any two to be near.
+        for at in range(0, 300, 22):
+            words[at + rng.randrange(8)] = f"x{rng.randrange(10**9)}"
+        twin = list(words)
+        twin[rng.randrange(300)] = "y"
+        rows += [(k, " ".join(words)), (1000 + k, " ".join(twin))]
+    docs = spark.createDataFrame([(k, k, text) for k, text in rows], "doc_id long, label long, text string")
+    found = near_duplicates._links_within_buckets(docs, 0.8).collect()
+    assert sorted((r["a"], r["b"]) for r in found) == [(k, 1000 + k) for k in range(150)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_language_model_of_empty_tables_and_texts(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
