@@ -44,6 +44,36 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return p / p.sum(axis=-1, keepdims=True)
 
 
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``to`` that ``at`` names; names may repeat."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    to[at[first]] += np.add.reduceat(rows[order], first, axis=0)
+
+
+def all_windows(ids: np.ndarray, seed: int) -> Callable[[int], np.ndarray]:
+    """A function that hands out so many windows at a time, in random order, until each id was predicted.
+
+    The last of a stream of more than ``WINDOW`` ids may overlap the one before it.
+    """
+    count = window_count(ids)
+    starts = np.random.default_rng(seed).permutation(np.minimum(np.arange(count) * WINDOW, len(ids) - WINDOW - 1))
+    given = 0
+
+    def more(count: int) -> np.ndarray:
+        nonlocal given
+        given += count
+        return ids[starts[given - count : given, None] + np.arange(WINDOW + 1)]
+
+    return more
+
+
+def window_count(ids: np.ndarray) -> int:
+    """Windows that it takes to predict every id of a stream but the first."""
+    return -(-(len(ids) - 1) // WINDOW)
+
+
 def random_windows(ids: np.ndarray, seed: int) -> Callable[[int], np.ndarray]:
     """A function that draws so many windows from anywhere in a stream of more than ``WINDOW`` ids."""
     rng = np.random.default_rng(seed)
@@ -166,14 +196,14 @@ class AttentionModel:
     def _slopes(self, before: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         w, scale = self.w, np.float32(WIDTH**-0.5)
         scores, state, weight, q, k, v, x, back = self._forward(before)
-        weights, frequency = _softmax(scores), _softmax(w["classes"])
+        weights, frequency = _softmax(scores), np.ascontiguousarray(_softmax(w["classes"]).T)
         # How far each component accounts for each target.
-        share = weights * frequency.T[target]
+        share = weights * np.take(frequency, target, axis=0)
         share /= np.maximum(share.sum(axis=2, keepdims=True), 1e-30)
         p = (weights - share) / target.size
         share = share.reshape(-1, COMPONENTS) / target.size
-        classes = frequency * share.sum(axis=0)[:, None]
-        np.subtract.at(classes.T, target.ravel(), share)
+        classes = frequency * share.sum(axis=0)
+        _add_rows(classes, target.ravel(), -share)
         flat = lambda a: a.reshape(-1, a.shape[-1])
         d_state = p @ w["out"].T
         d_weight = d_state @ v.transpose(0, 2, 1)
@@ -181,7 +211,7 @@ class AttentionModel:
         d_q, d_k, d_v = d_score @ k * scale, d_score.transpose(0, 2, 1) @ q * scale, weight.transpose(0, 2, 1) @ d_state
         d_x = d_state + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
         embed = np.zeros_like(w["embed"])
-        np.add.at(embed, before, d_x)
+        _add_rows(embed, before.ravel(), flat(d_x))
         return {
             "embed": embed,
             "query": flat(x).T @ flat(d_q),
@@ -190,5 +220,5 @@ class AttentionModel:
             "out": flat(state).T @ flat(p),
             "distance": np.bincount(back.ravel(), d_score.sum(axis=0).ravel(), WINDOW).astype(np.float32),
             "bias": p.sum(axis=(0, 1)),
-            "classes": classes,
+            "classes": classes.T,
         }

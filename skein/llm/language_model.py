@@ -4,8 +4,8 @@ A causal self-attention model reads a text as subword ids. Of each word it predi
 ids before it. Which of the words with that first id follows is told by how often the corpus uses them; a
 share of the chance goes to words spelled by the attention model, known ones included.
 Word counts and attention weights both learn from all training documents. The weights first settle on windows
-drawn from everywhere in the corpus; then each part of the corpus goes on with windows of its own texts, as many
-as its size asks for, and the outcomes are averaged.
+drawn from everywhere in the corpus; then each part of the corpus goes on with all of its own texts, and the
+outcomes are averaged.
 """
 
 from __future__ import annotations
@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 
 from skein.llm import chunks
 from skein.llm.arrays import Words, hash_words, slices, split_words, text_bytes
-from skein.llm.attention import BATCH, WINDOW, AttentionModel, Vocabulary, random_windows
+from skein.llm.attention import BATCH, WINDOW, AttentionModel, Vocabulary, all_windows, random_windows, window_count
 from skein.llm.packing import TOKENIZER_FILE
 from skein.llm.tokens import word_tokenizer
 from skein.llm.toxicity import fold
 from skein.session import cut_lineage, table_path
 
-# Steps in which new weights settle, and ids of a text stream for each further step on it.
+# Steps in which new weights settle before they learn from all texts.
 FIRST_STEPS = 1500
-IDS_PER_STEP = 60_000
 _FIRST_RATE, _LATER_RATE = 0.02, 0.002
 # Outcomes averaged by one task.
 _AVERAGED_TOGETHER = 16
@@ -122,9 +121,8 @@ def train_attention(texts: DataFrame, chunk_count: int) -> AttentionModel:
         model.set_weights(settled.value)
         steps, of = 0, 0
         for of, ids in streams(batches):
-            more = len(ids) // IDS_PER_STEP
-            if more:
-                model.train(random_windows(ids, of), more, _LATER_RATE)
+            more = -(-window_count(ids) // BATCH)
+            model.train(all_windows(ids, of), more, _LATER_RATE)
             steps += more
         if steps:
             yield outcome(of, model.weights() * np.float64(steps), steps)

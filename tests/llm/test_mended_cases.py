@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from skein.llm import chat, language_model, near_duplicates, toxicity
+from skein.llm import attention, chat, language_model, near_duplicates, toxicity
 from skein.llm.packing import TOKENIZER_FILE
 
 
@@ -91,6 +91,16 @@ def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert sorted((r["a"], r["b"]) for r in found) == [(k, 1000 + k) for k in range(150)]
 
 
+def test_training_windows_cover_a_whole_text():
+    for length in (34, 65, 66, 1000):
+        ids = np.arange(length)
+        draw, seen = attention.all_windows(ids, 5), []
+        for _ in range(-(-attention.window_count(ids) // 4)):
+            seen.append(draw(4))
+        assert set(np.concatenate(seen)[:, 1:].ravel()) == set(range(1, length))
+        assert sum(map(len, seen)) == attention.window_count(ids)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_language_model_of_empty_tables_and_texts(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
