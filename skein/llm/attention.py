@@ -19,6 +19,8 @@ OWN_CLASSES, SHARED_CLASSES = 4064, 32
 _CLASSES = OWN_CLASSES + SHARED_CLASSES
 # Windows worked on together: few enough that their arrays stay in the processor's cache.
 _AT_ONCE = 96
+# Weights changed together by a step of training.
+_PIECE = 1 << 14
 # Windows in a step of training.
 BATCH = 96
 
@@ -39,17 +41,47 @@ class Vocabulary:
         self.prior = np.log((total + 1) / (total + 1).sum())
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    p = np.exp(x - x.max(axis=-1, keepdims=True))
-    return p / p.sum(axis=-1, keepdims=True)
+def _frequencies(classes: np.ndarray) -> np.ndarray:
+    """A row for each class: its frequency in each component."""
+    table = classes.T
+    p = np.subtract(table, table.max(axis=0))
+    np.exp(p, out=p)
+    p *= 1 / p.sum(axis=0)
+    return p
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each matrix of a stack with rows and columns exchanged, copied, as products of small matrices are faster so."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
 
 
 def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Add each of ``rows`` to the row of ``to`` that ``at`` names; names may repeat."""
-    order = np.argsort(at, kind="stable")
+    # Classes fit 16 bits, which sort much faster than wider numbers.
+    order = np.argsort(at.astype(np.uint16), kind="stable")
     at = at[order]
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    to[at[first]] += np.add.reduceat(rows[order], first, axis=0)
+    to[at[first]] += np.add.reduceat(np.take(rows, order, axis=0), first, axis=0)
+
+
+def _adam(weight: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float, step: int) -> None:
+    """One step of Adam, in place, on pieces that stay in the processor's cache."""
+    rate, root = rate / (1 - 0.9**step), (1 - 0.99**step) ** -0.5
+    for at in range(0, len(weight), _PIECE):
+        s, m, q = slope[at : at + _PIECE], mean[at : at + _PIECE], square[at : at + _PIECE]
+        m *= 0.9
+        change = s * 0.1
+        m += change
+        q *= 0.99
+        np.multiply(s, s, out=change)
+        change *= 0.01
+        q += change
+        np.sqrt(q, out=change)
+        change *= root
+        change += 1e-8
+        np.divide(m, change, out=change)
+        change *= rate
+        weight[at : at + _PIECE] -= change
 
 
 def all_windows(ids: np.ndarray, seed: int) -> Callable[[int], np.ndarray]:
@@ -98,19 +130,28 @@ class AttentionModel:
             # Log frequencies of the classes in each component.
             "classes": (vocabulary.prior + 0.5 * rng.standard_normal((COMPONENTS, _CLASSES))).astype(np.float32),
         }
+        self._by_class()
+
+    def _by_class(self) -> None:
+        """Lay the components' frequencies of a class side by side in memory, as they are looked up together."""
+        self.w["classes"] = np.asfortranarray(self.w["classes"])
 
     def _forward(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
         """Scores of the components at each place of windows of ids before it, and what led to them."""
-        w, length = self.w, before.shape[1]
-        x = w["embed"][before]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        w, (count, length) = self.w, before.shape
+        x = np.take(w["embed"], before.ravel(), axis=0)
+        q, k, v = [(x @ w[name]).reshape(count, length, WIDTH) for name in ("query", "key", "value")]
+        q *= np.float32(WIDTH**-0.5)
         back = np.arange(length)[:, None] - np.arange(length)
-        seen = back >= 0
-        weight = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + w["distance"][np.maximum(back, 0)]
-        weight = np.exp(np.minimum(weight, 40)) * seen
-        weight /= weight.sum(axis=2, keepdims=True)
-        state = weight @ v + x
-        return state @ w["out"] + w["bias"], state, weight, q, k, v, x, np.maximum(back, 0)
+        weight = q @ _turned(k)
+        weight += np.where(back >= 0, w["distance"][np.maximum(back, 0)], np.float32(-1e9))
+        np.exp(np.minimum(weight, 40, out=weight), out=weight)
+        weight *= 1 / (weight @ np.ones((length, 1), weight.dtype))
+        found = (weight @ v).reshape(-1, WIDTH)
+        state = found + x
+        scores = state @ w["out"]
+        scores += w["bias"]
+        return scores.reshape(count, length, -1), state, found, weight, q, k, v, x, np.maximum(back, 0)
 
     def _scorer(self, queries: int) -> Callable[[np.ndarray], np.ndarray]:
         """A function for the components' scores at the last ``queries`` places of windows.
@@ -146,7 +187,7 @@ class AttentionModel:
         component_scores = self._scorer(half)
         kind = self.vocabulary.of[ids]
         out = self.vocabulary.within[ids].copy()
-        frequency = np.ascontiguousarray(_softmax(self.w["classes"]).T)
+        frequency = _frequencies(self.w["classes"])
         every, size = np.ones(COMPONENTS, np.float32), np.diff(first)
         # Every text in stretches of half a window; a window is a stretch and the one before it.
         stretches = -(-size // half)
@@ -173,16 +214,13 @@ class AttentionModel:
 
     def train(self, windows: Callable[[int], np.ndarray], steps: int, rate: float, batch: int = BATCH) -> None:
         """Adam on ``windows(batch)``, rows of ``WINDOW + 1`` ids drawn anew for each step."""
-        moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in self.w.items()}
+        moments = {name: (np.zeros(x.size, x.dtype), np.zeros(x.size, x.dtype)) for name, x in self.w.items()}
         for step in range(1, steps + 1):
             kind = self.vocabulary.of[windows(batch)]
             slopes = self._slopes(kind[:, :-1], kind[:, 1:])
             now = rate * min(1, step / 20) * (1 - step / (steps + 1))
             for name, slope in slopes.items():
-                mean, square = moments[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                self.w[name] -= (now * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                _adam(self.w[name].ravel("K"), slope.ravel("K"), *moments[name], now, step)
 
     def weights(self) -> np.ndarray:
         """All weights on end."""
@@ -192,33 +230,41 @@ class AttentionModel:
         """Take over what :meth:`weights` of a model of this kind returned."""
         ends = np.cumsum([x.size for x in self.w.values()])[:-1]
         self.w = {n: part.reshape(x.shape).astype(np.float32) for (n, x), part in zip(self.w.items(), np.split(weights, ends))}
+        self._by_class()
 
     def _slopes(self, before: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        w, scale = self.w, np.float32(WIDTH**-0.5)
-        scores, state, weight, q, k, v, x, back = self._forward(before)
-        weights, frequency = _softmax(scores), np.ascontiguousarray(_softmax(w["classes"]).T)
+        w = self.w
+        scores, state, found, weight, q, k, v, x, back = self._forward(before)
+        every, frequency = np.ones((COMPONENTS, 1), np.float32), _frequencies(w["classes"])
+        chance = np.exp(np.minimum(scores, 80, out=scores), out=scores).reshape(-1, COMPONENTS)
         # How far each component accounts for each target.
-        share = weights * np.take(frequency, target, axis=0)
-        share /= np.maximum(share.sum(axis=2, keepdims=True), 1e-30)
-        p = (weights - share) / target.size
-        share = share.reshape(-1, COMPONENTS) / target.size
+        share = np.take(frequency, target.ravel(), axis=0)
+        share *= chance
+        share *= 1 / (np.maximum(share @ every, 1e-30) * target.size)
+        chance *= 1 / ((chance @ every) * target.size)
+        p = np.subtract(chance, share, out=chance)
         classes = frequency * share.sum(axis=0)
-        _add_rows(classes, target.ravel(), -share)
-        flat = lambda a: a.reshape(-1, a.shape[-1])
+        _add_rows(classes, target.ravel(), np.negative(share, out=share))
         d_state = p @ w["out"].T
-        d_weight = d_state @ v.transpose(0, 2, 1)
-        d_score = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
-        d_q, d_k, d_v = d_score @ k * scale, d_score.transpose(0, 2, 1) @ q * scale, weight.transpose(0, 2, 1) @ d_state
-        d_x = d_state + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-        embed = np.zeros_like(w["embed"])
-        _add_rows(embed, before.ravel(), flat(d_x))
-        return {
-            "embed": embed,
-            "query": flat(x).T @ flat(d_q),
-            "key": flat(x).T @ flat(d_k),
-            "value": flat(x).T @ flat(d_v),
-            "out": flat(state).T @ flat(p),
+        in_windows = d_state.reshape(v.shape)
+        d_score = in_windows @ _turned(v)
+        d_score -= np.einsum("ij,ij->i", d_state, found).reshape(*before.shape, 1)
+        d_score *= weight
+        d_q = (d_score @ k).reshape(x.shape) * np.float32(WIDTH**-0.5)
+        d_k = (d_score.transpose(0, 2, 1) @ q).reshape(x.shape)
+        d_v = (weight.transpose(0, 2, 1) @ in_windows).reshape(x.shape)
+        slopes = {
+            "query": x.T @ d_q,
+            "key": x.T @ d_k,
+            "value": x.T @ d_v,
+            "out": state.T @ p,
             "distance": np.bincount(back.ravel(), d_score.sum(axis=0).ravel(), WINDOW).astype(np.float32),
-            "bias": p.sum(axis=(0, 1)),
+            "bias": p.sum(axis=0),
             "classes": classes.T,
         }
+        d_state += d_q @ w["query"].T
+        d_state += d_k @ w["key"].T
+        d_state += d_v @ w["value"].T
+        slopes["embed"] = np.zeros_like(w["embed"])
+        _add_rows(slopes["embed"], before.ravel(), d_state)
+        return slopes

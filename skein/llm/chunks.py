@@ -68,12 +68,14 @@ def blocks(keys: np.ndarray, notes: np.ndarray, chunk: int, parts: int) -> pa.Re
     )
 
 
-def read_blocks(table: pa.Table, notes: np.dtype | type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, notes and chunk of every entry in some blocks."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+def read_blocks(
+    table: pa.Table, notes: np.dtype | type, kind: np.dtype | type = np.uint64
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys (numbers of a ``kind``), notes and chunk of every entry in some blocks."""
+    keys = [np.frombuffer(x, kind) for x in table["keys"].to_pylist()]
     noted = [np.frombuffer(x, notes) for x in table["notes"].to_pylist()]
     chunk = np.repeat(table["chunk"].to_numpy(), [len(k) for k in keys]) if keys else np.zeros(0, np.int32)
-    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, notes), *noted]), chunk
+    return np.concatenate([np.zeros(0, kind), *keys]), np.concatenate([np.zeros(0, notes), *noted]), chunk
 
 
 def answer(asked: DataFrame, notes: type, reply: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:

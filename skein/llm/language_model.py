@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +25,17 @@ from skein.llm import chunks
 from skein.llm.arrays import Words, hash_words, slices, split_words, text_bytes
 from skein.llm.attention import BATCH, WINDOW, AttentionModel, Vocabulary, all_windows, random_windows, window_count
 from skein.llm.packing import TOKENIZER_FILE
-from skein.llm.tokens import word_tokenizer
+from skein.llm.tokens import ranges, word_tokenizer
 from skein.llm.toxicity import fold
-from skein.session import cut_lineage, table_path
+from skein.session import cut_lineage, shuffles_removed, table_path
 
 # Steps in which new weights settle before they learn from all texts.
 FIRST_STEPS = 1500
 _FIRST_RATE, _LATER_RATE = 0.02, 0.002
 # Outcomes averaged by one task.
 _AVERAGED_TOGETHER = 16
-# In place of a part: the ids of a chunk's training texts.
-_TEXTS = -1
+# In place of a part: the ids of a chunk's training texts, and those of each of its distinct words.
+_TEXTS, _SPELLINGS = -1, -2
 # Share of the chance of a word, given its first id, that is always left to the attention model.
 SPELLED = 0.3
 VOCABULARY_SIZE = 49_408
@@ -191,43 +192,48 @@ def score_texts(docs: DataFrame, held_out_fold: int, folds: int, tokenizer_path:
 
     def ask(rows: pa.Table) -> pa.Table:
         teach, texts = ~rows["held_out"].to_numpy(), rows["text"].combine_chunks()
-        hashes, first_ids, taught, streams = [], [], [], []
+        found = []
         for a, b in slices(texts, _SLICE_BYTES):
-            words, found = _lower_words(texts.slice(a, b - a))
-            ids, size = word_tokenizer(tokenizer_path).encode_words(words)
-            hashes.append(found)
-            first_ids.append(np.where(size > 0, np.append(ids, 0)[np.cumsum(size) - size], _NO_ID).astype(np.uint16))
-            taught.append(np.repeat(teach[a:b], np.diff(words.first)))
-            ids, size, first = _with_ends(ids, size, words.first)
-            streams.append(ids[np.repeat(teach[a:b], np.add.reduceat(size, first[:-1]))].astype(np.uint16))
-        known, at, which = np.unique(np.append(np.concatenate(hashes), _END), return_index=True, return_inverse=True)
-        times = np.bincount(which[:-1], np.concatenate(taught), len(known)).astype(np.int64)
-        times[which[-1]] = teach.sum()
-        times = (times << _ID_BITS) + np.append(np.concatenate(first_ids), np.uint16(END_ID))[at]
+            words, hashes = _lower_words(texts.slice(a, b - a))
+            ids, size, first = _with_ends(*word_tokenizer(tokenizer_path).encode_words(words), words.first)
+            taught = np.repeat(teach[a:b], np.diff(first))
+            found.append((np.insert(hashes, words.first[1:], _END), taught, ids.astype(np.uint16), size.astype(np.int32)))
+        hashes, taught, ids, size = [np.concatenate(x) for x in zip(*found)]
+        known, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+        times = np.bincount(which, taught, len(known)).astype(np.int64)
+        begin, sizes = (np.cumsum(size, dtype=np.int64) - size)[at], size[at]
+        first_ids = np.where(sizes > 0, ids[np.minimum(begin, len(ids) - 1)], _NO_ID)
         chunk = rows["chunk"][0].as_py()
-        stream = {"part": [_TEXTS], "chunk": [chunk], "keys": [np.concatenate(streams).tobytes()], "notes": [b""]}
-        asked = chunks.blocks(known, times, chunk, number)
-        return pa.Table.from_batches([asked, pa.record_batch(stream, asked.schema)])
+        asked = chunks.blocks(known, (times << _ID_BITS) + first_ids, chunk, number)
+        # Scoring takes the ids of a word from here, so that no word is encoded a second time.
+        kept = {
+            "part": [_TEXTS, _SPELLINGS],
+            "chunk": [chunk, chunk],
+            "keys": [ids[np.repeat(taught, size)].tobytes(), ids[ranges(begin, sizes)].tobytes()],
+            "notes": [b"", sizes.tobytes()],
+        }
+        return pa.Table.from_batches([asked, pa.record_batch(kept, asked.schema)])
 
     def total(keys: np.ndarray, times: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, which = np.unique(keys, return_inverse=True)
         return np.arange(len(keys)), np.bincount(which, times >> _ID_BITS).astype(np.int64)[which]
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, times, _ = chunks.read_blocks(answers, np.int64)
+        spelled = pc.equal(answers["part"], _SPELLINGS)
+        keys, times, _ = chunks.read_blocks(answers.filter(pc.invert(spelled)), np.int64)
         order = np.argsort(keys)
         keys, times = keys[order], times[order]
+        # Ids of the words in the order of their keys.
+        all_ids, sizes, _ = chunks.read_blocks(answers.filter(spelled), np.int32, np.uint16)
+        begins = np.cumsum(sizes, dtype=np.int64) - sizes
         attention, words_known = pickle.loads(model.value)
         log = lambda x: np.log(np.maximum(x, 1e-300))
         columns = []
         for a, b in slices(rows["text"].combine_chunks(), _SLICE_BYTES) if rows.num_rows else []:
-            texts = rows["text"].slice(a, b - a)
-            words, hashes = _lower_words(texts)
-            ids, size = word_tokenizer(tokenizer_path).encode_words(words)
-            hashes = np.insert(hashes, words.first[1:], _END)
-            ids, size, first = _with_ends(ids.astype(np.int64), size, words.first)
-            last = np.cumsum(size)
-            seen = times[np.searchsorted(keys, hashes)]
+            words, hashes = _lower_words(rows["text"].slice(a, b - a))
+            at = np.searchsorted(keys, np.insert(hashes, words.first[1:], _END))
+            seen, size, first = times[at], sizes[at].astype(np.int64), words.first + np.arange(len(words.first))
+            ids, last = all_ids[ranges(begins[at], size)].astype(np.int64), np.cumsum(size)
             starts = np.concatenate([[0], last[first[1:] - 1]])
             spelling = np.concatenate([[0], np.cumsum(attention.log_probabilities(ids, starts, END_ID))])
             begin = last - size
@@ -257,13 +263,14 @@ def score_texts(docs: DataFrame, held_out_fold: int, folds: int, tokenizer_path:
             }
         )
 
-    noted = cut_lineage(dealt.groupBy("chunk").applyInArrow(ask, chunks.BLOCKS))
-    asked, texts = noted.where(F.col("part") != _TEXTS), noted.where(F.col("part") == _TEXTS)
+    with shuffles_removed(docs.sparkSession):
+        noted = cut_lineage(dealt.groupBy("chunk").applyInArrow(ask, chunks.BLOCKS))
+    asked, texts, spellings = [noted.where(x) for x in (F.col("part") >= 0, F.col("part") == _TEXTS, F.col("part") == _SPELLINGS)]
     found = _known_words(asked)
     train_tokens = int(found.uses_by_id.sum())
     # A few megabytes, however large the corpus: the vocabulary bounds them.
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps((train_attention(texts, number), found)))
-    answers = chunks.answer(asked, np.int64, total)
+    answers = chunks.answer(asked, np.int64, total).unionByName(spellings)
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, plain double, score double"
     scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
     each = F.log10(F.lit(float(train_tokens + found.distinct + 1)))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import shutil
 
 import numpy as np
 import pytest
 
 from skein.llm import attention, chat, language_model, near_duplicates, toxicity
 from skein.llm.packing import TOKENIZER_FILE
+from skein.llm.tokens import word_tokenizer
 
 
 def test_learned_texts_are_read_back_one_by_one(spark):
@@ -108,3 +110,25 @@ def test_language_model_of_empty_tables_and_texts(spark):
     assert language_model.score_texts(docs.limit(0), 2, 7, path).count() == 0
     scores = language_model.score_texts(docs, 2, 7, path).collect()
     assert [r["n_tokens"] for r in scores] == [1, 1, 1] and all(r["score"] <= 0 for r in scores)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_scoring_encodes_no_word_again(spark, tmp_path):
+    path = tmp_path / "tokenizer.json"
+    shutil.copyfile(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), path)
+    docs = spark.createDataFrame([(k, f"Wind und {k} Wellen <b>") for k in range(40)], "doc_id long, text string")
+    scores = language_model.score_texts(docs, 2, 7, str(path))
+    # The words are known by now; from here on the file is of no use, nor is what workers remember of it.
+    path.write_text("")
+    spark.sparkContext.parallelize(range(64), 64).foreach(lambda _: word_tokenizer.cache_clear())
+    assert all(r["n_tokens"] == 6 and r["score"] < 0 for r in scores.collect())
+
+
+def test_training_step_follows_adam():
+    rng = np.random.default_rng(4)
+    weight, mean, square, slope = rng.random((4, 40_000))
+    by_hand = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+    moved = 0.01 * by_hand[0] / (1 - 0.9**3) / (np.sqrt(by_hand[1] / (1 - 0.99**3)) + 1e-8)
+    after = weight - moved
+    attention._adam(weight, slope, mean, square, 0.01, 3)
+    assert np.allclose(weight, after) and np.allclose(mean, by_hand[0]) and np.allclose(square, by_hand[1])
