course_history: shuffle observations once to compare neighbours

Symptom: course_history shuffles about ten times the size of the pages it reads.
Evidence: the profiler counts 181 MB of shuffle written and 199 MB read over 17 MB of pages. Observations were joined to themselves on their position, twice, and again to each version's start and to the version that follows.
Fix: consecutive_pairs deals rows to blocks of positions and takes the predecessor with lag, so rows move once instead of twice. Version starts keep their fields, and the same comparison of neighbouring starts gives each version's end, which replaces four joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 936 s, shuffle 1.99 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 81 -> 60 s, peak JVM execution memory of a task 185 -> 143 MB; at 6 GB of input CPU 5952 -> 4318 s, shuffle 11.35 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 238 -> 173 s, peak JVM execution memory of a task 340 -> 436 MB; with hot keys, at 1 GB of input CPU 1237 -> 926 s, shuffle 1.99 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 80 -> 59 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -359,37 +359,27 @@ def course_snapshot_changes(courses: DataFrame) -> DataFrame:
 def course_history(courses: DataFrame) -> DataFrame:
     """Versions of each course: maximal runs of observations with equal fields.
 
-    A version starts where the fields differ from the previous observation; version numbers
-    are running counts of starts, computed with the same bucketed numbering as observations.
+    A version starts where the fields differ from the previous observation and ends at the next start. The end
+    of a course's observations is marked by a row of its own, so that every version lies between two marks.
     """
-    numbered = _observations(courses)
-    pairs = consecutive_pairs(numbered, ["course_id"])
+    numbered = _observations(courses).select("course_id", "seq", "fetched_at", *COURSE_FIELDS)
     same = F.lit(True)
     for f in COURSE_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col(f"prev.{f}"))
-    starts = numbered.where(F.col("seq") == 0).select("course_id", "seq").unionByName(
-        pairs.where(~same).select("course_id", "seq")
+    changed = consecutive_pairs(numbered, ["course_id"]).where(~same).drop("prev")
+    ends = numbered.groupBy("course_id").agg((F.max("seq") + 1).alias("seq"))
+    marks = numbered.where(F.col("seq") == 0).unionByName(changed).unionByName(ends, allowMissingColumns=True)
+    # Materialised: the numbering reads the marks twice.
+    ordered = number_in_order(
+        cut_lineage(marks), ["course_id"], [F.col("seq")], F.floor(F.col("seq") / F.lit(4096)), name="version"
     )
-    # Number the starts in order: version v begins at the v-th start.
-    version_starts = number_in_order(
-        starts, ["course_id"], [F.col("seq")], F.floor(F.col("seq") / F.lit(4096)), name="version0"
-    )
-    starts_at = numbered.join(version_starts, ["course_id", "seq"], "inner").select(
-        "course_id", (F.col("version0") + 1).cast("int").alias("version"), "seq", *COURSE_FIELDS,
-        F.col("fetched_at").alias("valid_from"),
-    )
-    following = starts_at.select(
-        "course_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"),
-        F.col("seq").alias("next_seq"),
-    )
-    last_seq = numbered.groupBy("course_id").agg((F.max("seq") + 1).alias("end_seq"))
-    return (
-        starts_at.join(following, ["course_id", "version"], "left")
-        .join(last_seq, ["course_id"], "inner")
-        .select(
-            "course_id", "version", *COURSE_FIELDS, "valid_from", "valid_to",
-            (F.coalesce(F.col("next_seq"), F.col("end_seq")) - F.col("seq")).cast("bigint").alias("observations"),
-        )
+    return consecutive_pairs(ordered, ["course_id"], "version").select(
+        "course_id",
+        F.col("version").cast("int").alias("version"),
+        *[F.col(f"prev.{f}").alias(f) for f in COURSE_FIELDS],
+        F.col("prev.fetched_at").alias("valid_from"),
+        F.col("fetched_at").alias("valid_to"),
+        (F.col("seq") - F.col("prev.seq")).alias("observations"),
     )
 
 

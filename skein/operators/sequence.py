@@ -32,15 +32,20 @@ def number_in_order(df: DataFrame, keys: list[str], order: list[Column], bucket:
     )
 
 
+# Positions that one task compares at a time.
+BLOCK = 4096
+
+
 def consecutive_pairs(numbered: DataFrame, keys: list[str], seq: str = "seq") -> DataFrame:
-    """Join each numbered row to its predecessor: columns of the later row, and ``prev`` struct.
+    """Each numbered row but a key's first, with its predecessor's other columns as the struct ``prev``.
 
-    The join is on ``(keys, seq)``, which is unique, so no key is concentrated in one task.
+    ``seq`` counts each key's rows without gaps, as :func:`number_in_order` does. Rows are shuffled once, in
+    blocks of positions, so no key is concentrated in one task. The last row of a block also goes to the next
+    one, where it is the predecessor of the first row.
     """
+    b = "__block"
     value_cols = [c for c in numbered.columns if c not in (*keys, seq)]
-    prev = numbered.select(
-        *keys,
-        (F.col(seq) + 1).alias(seq),
-        F.struct(*[F.col(c) for c in value_cols]).alias("prev"),
-    )
-    return numbered.join(prev, [*keys, seq], "inner")
+    own, successors = (F.floor((F.col(seq) + ahead) / F.lit(BLOCK)) for ahead in (0, 1))
+    dealt = numbered.withColumn(b, F.explode(F.array_distinct(F.array(own, successors))))
+    prev = F.lag(F.struct(*value_cols)).over(Window.partitionBy(*keys, b).orderBy(seq))
+    return dealt.withColumn("prev", prev).where(F.col("prev").isNotNull()).drop(b)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from skein.operators import catalog as ops
+from skein.operators.sequence import BLOCK, consecutive_pairs
 from skein.plans import catalog as jobs
 
 PAGES = "page_id long, url string, fetched_at timestamp_ntz, status_code int, html string"
@@ -82,6 +83,42 @@ def test_price_changes(spark, tables):
     ]
 
 
+def test_pairs_cross_blocks_in_one_shuffle(spark):
+    n = 2 * BLOCK + 1
+    numbered = spark.range(n + 1).selectExpr("if(id = 0, 2, 1) AS k", "greatest(id - 1, 0) AS seq", "nullif(id, 5) AS v")
+    pairs = consecutive_pairs(numbered, ["k"])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    value = lambda seq: None if seq == 4 else seq + 1
+    assert sorted((r["k"], r["seq"], r["v"], r["prev"]["v"]) for r in pairs.collect()) == [
+        (1, i, value(i), value(i - 1)) for i in range(1, n)
+    ]
+
+
+def test_history_versions(spark):
+    # Course 1 changes its price on the border of a block; course 2 has an unknown title for a while.
+    seen = spark.range(BLOCK + 10).selectExpr(
+        "id AS page_id", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, 0, 0, id) AS fetched_at", "0 AS card_pos",
+        "1L AS course_id", "'a' AS title", f"if(id < {BLOCK}, '10', '20') AS price",
+    )
+    titles = [(1, 2, "b"), (2, 2, None), (3, 2, None), (4, 2, "b"), (5, None, "c"), (6, 3, None)]
+    more = spark.createDataFrame(
+        [(p, _at(p), 0, c, t, None) for p, c, t in titles],
+        "page_id long, fetched_at timestamp_ntz, card_pos int, course_id long, title string, price string",
+    )
+    courses = seen.union(more).selectExpr(
+        "*", "NULL :: string AS author", "NULL :: string AS rating", "NULL :: string AS learners", "NULL :: string AS workload", "true AS has_certificate"
+    )
+    got = ops.course_history(courses).select("course_id", "version", "title", "price", "valid_from", "valid_to", "observations")
+    first = dt.datetime(2024, 1, 1)
+    change = first + dt.timedelta(minutes=BLOCK)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == [
+        (1, 1, "a", "10", first, change, BLOCK), (1, 2, "a", "20", change, None, 10),
+        (2, 1, "b", None, _at(1), _at(2), 1), (2, 2, None, None, _at(2), _at(4), 2), (2, 3, "b", None, _at(4), None, 1),
+        (3, 1, None, None, _at(6), None, 1),
+    ]
+
+
 def test_learner_growth(spark, tables):
     got = {r["course_id"]: tuple(r)[1:] for r in jobs.course_learner_growth(spark, tables).collect()}
     assert got[1] == (_at(1), _at(7), 950, 12000, 11050)
