stream_page_courses: parse text-only elements in one step

Symptom: stream_page_courses needs 3300 CPU seconds for a GB of pages.
Evidence: 2662 of them are Python's, in the function that parses a page. Most elements of a page hold only text, but took two steps each, and every page was searched for markup left open at its end.
Fix: The parser takes an element that holds only text together with its end tag. The search for open markup runs only if the last tag or comment isn't closed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1674 -> 1337 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5963 -> 3918 s, shuffle 4.85 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 6.03 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1710 -> 1612 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -99,6 +99,8 @@ class Element:
         return self.page[self.first : self.after]
 
     def text(self) -> str:
+        if len(self.children) == 1 and isinstance(self.children[0], str):
+            return self.children[0]
         parts: list[str] = []
         stack = list(reversed(self.children))
         while stack:
@@ -192,9 +194,10 @@ class _TreeBuilder(HTMLParser):
         return self.root
 
 
-# A plain tag, comment or document type, as templates write them, and the text that follows it.
+# A plain tag, comment or document type, as templates write them, and the text that follows it. The end tag
+# of an element that holds only text is taken along, with the text after it.
 _PLAIN = re.compile(
-    r"""<(?:(/)?([a-z][a-z0-9]*)((?:[ \n]+[a-z][a-z0-9-]*="[^"<>]*")*)[ \n]*>|!--[^>-][^-]*(?:-[^-]+)*-->|!doctype[ ]html>)([^<]*)""",
+    r"""<(?:(/)?([a-z][a-z0-9]*)((?:[ \n]+[a-z][a-z0-9-]*="[^"<>]*")*)[ \n]*>|!--[^>-][^-]*(?:-[^-]+)*-->|!doctype[ ]html>)([^<]*)(?:</\2[ \n]*>([^<]*))?""",
     re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r'([a-zA-Z][a-zA-Z0-9-]*)="([^"]*)"')
@@ -222,7 +225,7 @@ def _parse_plain(source: str) -> Element | None:
         m = _PLAIN.match(source, at)
         if m is None:
             return None
-        end, name, attrs, text = m.groups()
+        end, name, attrs, text, after_end = m.groups()
         tag = name and name.lower()
         # Such content is plain only if it ends at the next tag.
         if own and not (end and tag == own and not attrs):
@@ -237,16 +240,20 @@ def _parse_plain(source: str) -> Element | None:
             if "&" in attrs:
                 return None
             builder.open(tag, _plain_attributes(attrs), tag_at, text_at - tag_at)
-            own = tag if tag in _OWN_RULES else None
+            own = tag if tag in _OWN_RULES and after_end is None else None
             if tag in RAW_TEXT:
                 close = _RAW_END.search(source, text_at)
                 if close is None or "<!--" in source[text_at : close.start()]:
                     return None
                 if close.start() > text_at:
                     builder.handle_data(source[text_at : close.start()])
-                at, own, text = close.start(), tag, ""
+                at, own, text, after_end = close.start(), tag, "", None
         if text:
             builder.handle_data(unescape(text) if "&" in text else text)
+        if after_end is not None:
+            builder.shut(tag, m.start(5))
+            if after_end:
+                builder.handle_data(unescape(after_end) if "&" in after_end else after_end)
     if own:
         return None
     return builder.finish()
@@ -258,7 +265,9 @@ _UNFINISHED = re.compile(r"(?:<!--(?:(?!-->).)*|<[a-zA-Z/!?][^<>]*)\Z", re.DOTAL
 
 def parse_html(source: str) -> Element:
     """Parse markup into an element tree, tolerating unclosed and stray tags."""
-    source = _UNFINISHED.sub("", source)
+    comment_at = source.rfind("<!--")
+    if source.rfind(">") <= source.rfind("<") or comment_at >= 0 and source.find("-->", comment_at + 4) < 0:
+        source = _UNFINISHED.sub("", source)
     plain = _parse_plain(source)
     if plain is not None:
         return plain

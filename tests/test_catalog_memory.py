@@ -70,3 +70,12 @@ def test_descendants_and_last_children_of_open_and_void_elements():
     assert div.elements() == [p, img, b, ul, one, two, i, br] and p.elements() == [img, b]
     assert two.elements() == [i, br] and one.elements() == img.elements() == hr.elements() == []
     assert [e.tag for e in root.elements() if e.is_last_child()] == ["b", "ul", "li", "br", "hr"]
+
+
+def test_elements_of_text_only_are_one_step():
+    assert html_cards._PLAIN.match("<b class=\"x\">1</B >2<i>").end() == 20
+    # Made-up markup with stray end tags, references and contents that are no markup.
+    for source in ["<p>a</p>b</p>c", "<b>1</b>2</b>3</b>4", "<i>&lt;</I>&gt;<br>x</br>y", "<title>a&amp;b</title>c", "<style>a&amp;b</style>c<p>d", "<p>e</p"]:
+        builder = html_cards._TreeBuilder(source.removesuffix("</p"))
+        builder.feed(builder.source)
+        assert _tree(html_cards.parse_html(source)) == _tree(builder.finish())
